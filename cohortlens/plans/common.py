@@ -48,7 +48,8 @@ def out_dir(spark: SparkSession, root: str, job: str) -> str:
 def saved(spark: SparkSession, path: str, build, partition_by=(), resume: bool = False) -> DataFrame:
     """Return the table at ``path``, building and saving it unless ``resume`` finds it complete."""
     if resume and table_complete(spark, path):
-        return spark.read.parquet(path)
+        df = spark.read.parquet(path)
+        return df.select(*partition_by, *[c for c in df.columns if c not in partition_by])
     return save_table(build(), path, partition_by)
 
 

@@ -40,7 +40,7 @@ def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    return df.sparkSession.read.format(fmt).load(path).select(*df.columns)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
