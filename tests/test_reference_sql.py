@@ -1,0 +1,60 @@
+"""Every job with reference SQL agrees with it on the small and the odd tables."""
+
+import pytest
+
+from cohortlens.plans import cleaning, extracts, reference_sql, reports, study
+from cohortlens.streaming import jobs as streams_alias
+from tests.compare import compare, duck
+from tests.conftest import sf
+
+JOBS = {
+    "lookback_window": reports.lookback_window, "late_deliveries": reports.late_deliveries,
+    "high_revenue_sellers": reports.high_revenue_sellers,
+    "new_active_sellers": reports.new_active_sellers, "worst_rated_zips": reports.worst_rated_zips,
+    "operational_reports": reports.operational_reports,
+    "load_source_tables": extracts.load_source_tables,
+    "source_duplicates": extracts.source_duplicates,
+    "unknown_zip_customers": extracts.unknown_zip_customers,
+    "zip_centroids": extracts.zip_centroids, "customer_profile": extracts.customer_profile,
+    "customer_rfm_basics": extracts.customer_rfm_basics,
+    "customer_satisfaction": extracts.customer_satisfaction,
+    "customer_category_diversity": extracts.customer_category_diversity,
+    "order_logistics": extracts.order_logistics, "customer_logistics": extracts.customer_logistics,
+    "category_spend": extracts.category_spend, "payment_extract": extracts.payment_extract,
+    "customer_extract": extracts.customer_extract, "order_fact": extracts.order_fact,
+    "customer_extract_period": extracts.customer_extract_period,
+    "payment_extract_period": extracts.payment_extract_period,
+    "period_snapshots": extracts.period_snapshots, "payment_snapshots": extracts.payment_snapshots,
+    "period_extract_files": extracts.period_extract_files,
+    "payment_totals": cleaning.payment_totals, "payment_pivot": cleaning.payment_pivot,
+    "payment_shares": cleaning.payment_shares, "attach_payments": cleaning.attach_payments,
+    "dedup_lookalikes": cleaning.dedup_lookalikes,
+    "check_payment_shares": cleaning.check_payment_shares,
+    "check_payment_balance": cleaning.check_payment_balance,
+    "check_review_counts": cleaning.check_review_counts,
+    "clean_customer_extract": cleaning.clean_customer_extract,
+    "cleaning_audit": cleaning.cleaning_audit,
+    "feature_recency": study.feature_recency, "feature_basket": study.feature_basket,
+    "feature_engagement": study.feature_engagement, "prepare_features": study.prepare_features,
+    "standardize": study.standardize, "stack_periods": study.stack_periods,
+    "feature_stats": study.feature_stats, "ks_two_sample": study.ks_two_sample,
+    "feature_drift": study.feature_drift, "feature_drift_raw": study.feature_drift_raw,
+    "drift_summary": study.drift_summary, "assign_segments": study.assign_segments,
+    "baseline_cohort": study.baseline_cohort, "adjusted_rand_index": study.adjusted_rand_index,
+    "segment_stability_fixed": study.segment_stability_fixed,
+    "retrain_horizon": study.retrain_horizon, "segment_profiles": study.segment_profiles,
+    "segment_migration": study.segment_migration,
+    "period_snapshot_append": study.period_snapshot_append,
+    "late_deliveries_stream": streams_alias.late_deliveries_stream,
+    "seller_revenue_stream": streams_alias.seller_revenue_stream,
+    "zip_review_stream": streams_alias.zip_review_stream,
+    "customer_extract_stream": streams_alias.customer_extract_stream,
+}
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, name, data):
+    root = sf(data)
+    sql = getattr(reference_sql, name.upper() + "_SQL")
+    assert compare(JOBS[name](spark, root), duck(root), sql) == []
