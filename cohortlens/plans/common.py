@@ -62,6 +62,25 @@ class StudyTables:
     scaled: DataFrame
 
 
+_SHARED: dict[tuple[str, str], StudyTables] = {}
+
+
+def shared_study(spark: SparkSession, root: str) -> StudyTables:
+    """Default-calendar study tables, built once per Spark application and root.
+
+    The jobs of one application (a scheduled study run, say) all read the same
+    saved snapshots, cleaned extracts and feature tables instead of rebuilding
+    them; a new application always builds its own under its own folder.
+    """
+    import os
+
+    app = spark.sparkContext.applicationId
+    key = (app, os.path.abspath(root))
+    if key not in _SHARED:
+        _SHARED[key] = study_tables(spark, root, f"study/{app}")
+    return _SHARED[key]
+
+
 def study_tables(spark: SparkSession, root: str, job: str, save: bool = True,
                  resume: bool = False, calendar: DataFrame | None = None) -> StudyTables:
     """Period snapshots, cleaning, unscaled and scaled features for the whole calendar.

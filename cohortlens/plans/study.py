@@ -9,7 +9,7 @@ from cohortlens.operators import distributions as D
 from cohortlens.operators import features as X
 from cohortlens.operators import segments as S
 from cohortlens.operators.features import FEATURES_12, STUDY_CONFIGS
-from cohortlens.plans.common import for_report, out_dir, saved, study_tables
+from cohortlens.plans.common import for_report, out_dir, saved, shared_study, study_tables
 from cohortlens.sources.store import overwrite_partitions, save_table
 
 UID = "customer_unique_id"
@@ -18,39 +18,39 @@ FIXED_K = 12
 
 def feature_recency(spark: SparkSession, root: str) -> DataFrame:
     """Whole days from each cleaned customer's last order to the period's latest one."""
-    st = study_tables(spark, root, "feature_recency", save=False)
+    st = shared_study(spark, root)
     return X.feature_recency(st.cleaning.clean).select("period", UID, "Recency")
 
 
 def feature_basket(spark: SparkSession, root: str) -> DataFrame:
     """Frequency, total amount with freight, and mean amount per order."""
-    st = study_tables(spark, root, "feature_basket", save=False)
+    st = shared_study(spark, root)
     df = X.feature_basket(X.feature_frequency(st.cleaning.clean))
     return for_report(df.select("period", UID, "Frequency", "TotalAmount", "AvgBasket"))
 
 
 def feature_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Weighted reviews, titles and messages per item bought."""
-    st = study_tables(spark, root, "feature_engagement", save=False)
+    st = shared_study(spark, root)
     return for_report(X.feature_engagement(st.cleaning.clean).select("period", UID,
                                                                      "EngagementIndex"))
 
 
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:
     """The unscaled twelve-feature table, saved partitioned by period."""
-    st = study_tables(spark, root, "prepare_features")
+    st = shared_study(spark, root)
     return for_report(st.features)
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """Per-period z-scores of the twelve features, saved partitioned by period."""
-    st = study_tables(spark, root, "standardize")
+    st = shared_study(spark, root)
     return for_report(st.scaled)
 
 
 def stack_periods(spark: SparkSession, root: str) -> DataFrame:
     """Each period's feature frame tagged with its index and appended, duplicates kept."""
-    st = study_tables(spark, root, "stack_periods")
+    st = shared_study(spark, root)
     periods = sorted(r[0] for r in st.features.select("period").distinct().collect())
     frames = [st.features.where(F.col("period") == p).drop("period") for p in periods]
     stacked = X.stack_periods(frames)
@@ -59,25 +59,25 @@ def stack_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean, exact median and sample deviation per period and unscaled feature."""
-    st = study_tables(spark, root, "feature_stats")
+    st = shared_study(spark, root)
     return for_report(D.feature_stats(st.features))
 
 
 def feature_stats_approx(spark: SparkSession, root: str) -> DataFrame:
     """Mean, sketch median and sample deviation per period and unscaled feature."""
-    st = study_tables(spark, root, "feature_stats_approx")
+    st = shared_study(spark, root)
     return for_report(D.feature_stats_approx(st.features))
 
 
 def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Automatic-width bin counts per period and unscaled feature."""
-    st = study_tables(spark, root, "feature_histograms")
+    st = shared_study(spark, root)
     return for_report(D.feature_histograms(st.features))
 
 
 def ks_two_sample(spark: SparkSession, root: str) -> DataFrame:
     """KS test per unscaled feature between periods 0 and 14."""
-    st = study_tables(spark, root, "ks_two_sample")
+    st = shared_study(spark, root)
     a = st.features.where(F.col("period") == 0)
     b = st.features.where(F.col("period") == 14)
     return for_report(D.ks_two_sample(a, b))
@@ -85,32 +85,32 @@ def ks_two_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """KS drift of scaled features in each later period against period 0, saved."""
-    st = study_tables(spark, root, "feature_drift")
+    st = shared_study(spark, root)
     drift = save_table(D.feature_drift(st.scaled), f"{out_dir(spark, root, 'feature_drift')}/drift")
     return for_report(drift)
 
 
 def feature_drift_raw(spark: SparkSession, root: str) -> DataFrame:
     """KS drift of unscaled features in each later period against period 0."""
-    st = study_tables(spark, root, "feature_drift_raw")
+    st = shared_study(spark, root)
     return for_report(D.feature_drift(st.features))
 
 
 def feature_drift_approx(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based KS drift of unscaled features, for very large populations."""
-    st = study_tables(spark, root, "feature_drift_approx")
+    st = shared_study(spark, root)
     return for_report(D.feature_drift_approx(st.features))
 
 
 def drift_summary(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
     """Most drifted scaled feature and count of features with p < alpha, per period."""
-    st = study_tables(spark, root, "drift_summary")
+    st = shared_study(spark, root)
     return for_report(D.drift_summary(D.feature_drift(st.scaled), alpha))
 
 
 def fit_segments(spark: SparkSession, root: str) -> DataFrame:
     """K-means (k 12, ten starts) on period 0's scaled features; centroids saved as a table."""
-    st = study_tables(spark, root, "fit_segments")
+    st = shared_study(spark, root)
     fit = S.fit_segments(st.scaled, FEATURES_12, 12)
     table = save_table(S.segment_sizes(st.scaled, fit),
                        f"{out_dir(spark, root, 'fit_segments')}/centroids")
@@ -124,19 +124,19 @@ def _fixed_labels(st, features=FEATURES_12, k: int = FIXED_K) -> DataFrame:
 
 def assign_segments(spark: SparkSession, root: str) -> DataFrame:
     """Nearest of the twelve smallest-id baseline vectors, for every row of every period."""
-    st = study_tables(spark, root, "assign_segments")
+    st = shared_study(spark, root)
     return _fixed_labels(st)
 
 
 def baseline_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Scaled rows of persons present in period 0."""
-    st = study_tables(spark, root, "baseline_cohort")
+    st = shared_study(spark, root)
     return for_report(S.baseline_cohort(st.scaled).select("period", UID, "Recency"))
 
 
 def adjusted_rand_index(spark: SparkSession, root: str) -> DataFrame:
     """Agreement between period-0 and period-p fixed-centroid labels, per period."""
-    st = study_tables(spark, root, "adjusted_rand_index")
+    st = shared_study(spark, root)
     labels = _fixed_labels(st)
     base = labels.where(F.col("period") == 0).select(UID, "segment")
     return for_report(S.adjusted_rand_index(base, labels, ["period"]))
@@ -144,7 +144,7 @@ def adjusted_rand_index(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_stability(spark: SparkSession, root: str) -> DataFrame:
     """Frozen-model stability for the twelve features and k 12; model and table saved."""
-    st = study_tables(spark, root, "segment_stability")
+    st = shared_study(spark, root)
     base = out_dir(spark, root, "segment_stability")
     stab, fit = S.segment_stability(st.scaled, FEATURES_12, 12)
     save_table(fit.table(spark), f"{base}/model")
@@ -153,37 +153,37 @@ def segment_stability(spark: SparkSession, root: str) -> DataFrame:
 
 def stability_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Segment stability for the F12/k12, F9/k12 and F7/k9 configurations."""
-    st = study_tables(spark, root, "stability_sweep")
+    st = shared_study(spark, root)
     return for_report(S.stability_sweep(st.scaled))
 
 
 def segment_stability_fixed(spark: SparkSession, root: str) -> DataFrame:
     """Stability of the three configurations with smallest-id centroids (reproducible)."""
-    st = study_tables(spark, root, "segment_stability_fixed")
+    st = shared_study(spark, root)
     return for_report(S.segment_stability_fixed(st.scaled))
 
 
 def retrain_horizon(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     """First period whose fixed-centroid agreement is below ``threshold``, per configuration."""
-    st = study_tables(spark, root, "retrain_horizon")
+    st = shared_study(spark, root)
     return for_report(S.retrain_horizon(S.segment_stability_fixed(st.scaled), threshold))
 
 
 def segment_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Size, share and unscaled feature means of each fixed-centroid segment per period."""
-    st = study_tables(spark, root, "segment_profiles")
+    st = shared_study(spark, root)
     return for_report(S.segment_profiles(_fixed_labels(st), st.features))
 
 
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     """Baseline-cohort persons counted by (period-0 segment, period-p segment)."""
-    st = study_tables(spark, root, "segment_migration")
+    st = shared_study(spark, root)
     return S.segment_migration(_fixed_labels(st))
 
 
 def segment_count_scan(spark: SparkSession, root: str) -> DataFrame:
     """Stability and fit cost for k 9 and 12 on the twelve features."""
-    st = study_tables(spark, root, "segment_count_scan")
+    st = shared_study(spark, root)
     return for_report(S.segment_count_scan(st.scaled))
 
 
