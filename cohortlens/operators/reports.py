@@ -134,3 +134,39 @@ def worst_rated_zips(customers: DataFrame, orders: DataFrame, reviews: DataFrame
         F.col("customer_zip_code_prefix").asc()))
     return top.select(rank.cast("int").alias("rank"), "customer_zip_code_prefix",
                       "average_review_score", "total_orders")
+
+
+def seller_late_delivery_rate(items: DataFrame, orders: DataFrame,
+                              min_delay: float = 0.0) -> DataFrame:
+    """Per seller, the share of its delivered orders that arrived late.
+
+    An order counts once for every seller with at least one item in it, however
+    many items that seller shipped. Delivered means status ``delivered`` with
+    both the delivery and the estimated date known; late means delivered more
+    than ``min_delay`` days after the estimate. The mean delay (negative when
+    early) is over the seller's delivered orders.
+
+    The (seller, order) pairs are deduplicated by a map-side partial
+    aggregation and the per-seller counts are partial sums, so a seller that
+    holds a large share of all items costs one row per task, not one hot task.
+    """
+    pairs = items.select("seller_id", "order_id").distinct()
+    delay = fractional_days(F.col("order_estimated_delivery_date"),
+                            F.col("order_delivered_customer_date"))
+    delivered = orders.where(
+        is_status(F.col("order_status"), DELIVERED)
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    ).select("order_id", delay.alias("delay_days"))
+    late = F.col("delay_days") > F.lit(float(min_delay))
+    return (
+        pairs.join(delivered, "order_id")
+        .groupBy("seller_id").agg(
+            F.count(F.lit(1)).alias("delivered_orders"),
+            F.count(F.when(late, F.lit(1))).alias("late_orders"),
+            F.avg("delay_days").alias("mean_delay_days"),
+        )
+        .select("seller_id", "delivered_orders", "late_orders",
+                (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
+                "mean_delay_days")
+    )

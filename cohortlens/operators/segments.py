@@ -235,3 +235,24 @@ def segment_count_scan(scaled: DataFrame, features: Sequence[str] = FEATURES_12,
                              F.lit(float(fit.cost)).cast(T.DoubleType()).alias("cost"))
         out = tagged if out is None else out.unionByName(tagged)
     return out
+
+
+def segment_retention(labels: DataFrame, baseline: int = 0) -> DataFrame:
+    """Per later period and baseline segment, the share of its members still in it.
+
+    Members are baseline persons also labelled in the period; ``stayed`` counts
+    those with the same segment as in the baseline. Built on the migration
+    counts, so the person-level join happens once and the rest is a small
+    aggregation of (period, from, to) cells.
+    """
+    moves = segment_migration(labels, baseline)
+    same = F.col("from_segment") == F.col("to_segment")
+    return (
+        moves.groupBy("period", F.col("from_segment").alias("segment")).agg(
+            F.sum("customers").alias("members"),
+            F.coalesce(F.sum(F.when(same, F.col("customers"))), F.lit(0)).alias("stayed"),
+        )
+        .select("period", "segment", F.col("members").cast("long"),
+                F.col("stayed").cast("long"),
+                (F.col("stayed") / F.col("members")).alias("stayed_share"))
+    )

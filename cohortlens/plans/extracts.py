@@ -9,6 +9,7 @@ from cohortlens.operators import customers as C
 from cohortlens.operators import periods as P
 from cohortlens.operators import validation as V
 from cohortlens.operators.orders import order_fact as order_fact_op
+from cohortlens.operators.retention import churn_flags
 from cohortlens.plans.common import for_report, out_dir, tables
 from cohortlens.sources.extract_files import read_period_extracts, write_period_csv
 from cohortlens.sources.quarantine import load_with_quarantine
@@ -167,3 +168,9 @@ def source_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def unknown_zip_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer records whose zip prefix has no coordinate sample, per state."""
     return V.unknown_zip_customers(tables(spark, root))
+
+
+def customer_churn_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline customers of the default calendar flagged, per later period, as churned or back."""
+    t = tables(spark, root)
+    return churn_flags(t.orders, t.customers, P.expanding_calendar(spark))

@@ -62,3 +62,9 @@ def operational_reports(spark: SparkSession, root: str) -> DataFrame:
             F.lit(name).alias("report"), F.col("row_count").cast("long"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def seller_late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller, delivered orders, late ones, their share and the mean delay in days."""
+    t = tables(spark, root)
+    return for_report(R.seller_late_delivery_rate(t.items, t.orders))

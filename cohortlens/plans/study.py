@@ -181,6 +181,12 @@ def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     return S.segment_migration(_fixed_labels(st))
 
 
+def segment_transition_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Per later period and fixed-centroid baseline segment, members that stayed in it."""
+    st = shared_study(spark, root)
+    return for_report(S.segment_retention(_fixed_labels(st)))
+
+
 def segment_count_scan(spark: SparkSession, root: str) -> DataFrame:
     """Stability and fit cost for k 9 and 12 on the twelve features."""
     st = shared_study(spark, root)

@@ -44,7 +44,9 @@ def _close(a, b, tol):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
-        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)))
+        # both sides round to the same decimals, so a tie may land one unit apart;
+        # the slack covers the binary error of that unit
+        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a))) * (1 + 1e-9)
     if isinstance(a, tuple):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     return a == b

@@ -20,9 +20,12 @@ def brute_ks(a, b):
     return max(abs(sum(x <= p for x in a) / len(a) - sum(x <= p for x in b) / len(b)) for p in pts)
 
 
+def c2(x):
+    return x * (x - 1) / 2
+
+
 def brute_ari(a, b):
     n = len(a)
-    c2 = lambda x: x * (x - 1) / 2
     cells, ra, rb = {}, {}, {}
     for x, y in zip(a, b):
         cells[(x, y)] = cells.get((x, y), 0) + 1

@@ -12,6 +12,9 @@ JOBS = {
     "high_revenue_sellers": reports.high_revenue_sellers,
     "new_active_sellers": reports.new_active_sellers, "worst_rated_zips": reports.worst_rated_zips,
     "operational_reports": reports.operational_reports,
+    "seller_late_delivery_rate": reports.seller_late_delivery_rate,
+    "customer_churn_flags": extracts.customer_churn_flags,
+    "segment_transition_stability": study.segment_transition_stability,
     "load_source_tables": extracts.load_source_tables,
     "source_duplicates": extracts.source_duplicates,
     "unknown_zip_customers": extracts.unknown_zip_customers,
