@@ -237,57 +237,107 @@ def customer_extract_from_facts(facts: DataFrame, geolocation: DataFrame,
                                 keys: Sequence[str] = ()) -> DataFrame:
     """Aggregate customer order facts to the 21-column extract, grouped by ``keys`` + person.
 
-    One conditional aggregation computes profile, recency, frequency, spend,
-    satisfaction and logistics together; per-order sums and counts are carried,
-    never means of means. Distinct categories take a second, map-side-reduced
-    aggregation over (keys, person, category). A person qualifies with at least
-    one logistics order (valid, both delivery dates, a matched item), which
-    implies the other inner-joined parts.
+    The facts are read once. Each order becomes one measure row plus one row per
+    distinct category it bought (when it counts for diversity), and two
+    aggregations follow: by (keys, person, category), which collapses repeated
+    categories map-side, then by (keys, person), which combines the per-order
+    sums and counts (never means of means) and counts the distinct categories.
+    After the first level a person holds at most one row per category, so even
+    a person with a huge history is a handful of rows in the second shuffle.
+    A person qualifies with at least one logistics order (valid, both delivery
+    dates, a matched item), which implies the other inner-joined parts.
     """
     keys = list(keys)
+    matched = F.coalesce(F.col("matched_items"), F.lit(0)) > 0
     valid = F.col("valid")
     logistic = (valid & F.col("order_delivered_customer_date").isNotNull()
-                & F.col("order_estimated_delivery_date").isNotNull()
-                & (F.coalesce(F.col("matched_items"), F.lit(0)) > 0))
+                & F.col("order_estimated_delivery_date").isNotNull() & matched)
+    cat_type = "struct<order_row:boolean,category:string>"
+    marker = F.array(F.struct(F.lit(True).alias("order_row"),
+                              F.lit(None).cast("string").alias("category")))
+    cat_rows = F.transform(
+        F.when(valid & matched, F.col("categories")).otherwise(F.array().cast("array<string>")),
+        lambda c: F.struct(F.lit(False).alias("order_row"), c.alias("category")))
+    rows = facts.select(
+        *keys, UID, "order_id", "order_purchase_timestamp", "customer_city", "customer_state",
+        "customer_zip_code_prefix", "spent", "freight", "score_sum", "score_n", "review_ids",
+        "titles", "messages", "matched_items", "total_weight", "total_volume",
+        valid.alias("_valid"), logistic.alias("_logistic"),
+        fractional_days(F.col("order_purchase_timestamp"),
+                        F.col("order_delivered_customer_date")).alias("_delivery_days"),
+        fractional_days(F.col("order_estimated_delivery_date"),
+                        F.col("order_delivered_customer_date")).alias("_delay_days"),
+        F.inline(F.concat(marker, cat_rows).cast(f"array<{cat_type}>")),
+    )
+    order_row = F.col("order_row")
+    v = order_row & F.col("_valid")
+    lg = order_row & F.col("_logistic")
 
     def on(cond: Column, c: str | Column) -> Column:
         return F.when(cond, c if isinstance(c, Column) else F.col(c))
 
-    main = facts.groupBy(*keys, UID).agg(
-        _first_order().alias("f"),
-        F.max(on(valid, "order_purchase_timestamp")).alias("LastOrderDate"),
-        F.count(on(valid, F.lit(1))).alias("TotalOrders"),
-        F.sum(on(valid, "spent")).alias("TotalSpent"),
-        F.sum(on(valid, "freight")).alias("TotalFreight"),
-        F.sum(on(valid, "score_sum")).alias("_score_sum"),
-        F.sum(on(valid, "score_n")).alias("_score_n"),
-        F.sum(on(valid, "review_ids")).alias("NumberOfReviews"),
-        F.sum(on(valid, "titles")).alias("NumberOfCommentTitles"),
-        F.sum(on(valid, "messages")).alias("NumberOfComments"),
-        F.sum(on(logistic, "matched_items")).alias("nb_item"),
-        F.count(on(logistic, F.lit(1))).alias("_lg_orders"),
-        F.avg(on(logistic, "matched_items")).alias("AvgItems"),
-        F.avg(on(logistic, "total_weight")).alias("AvgWeight"),
-        F.avg(on(logistic, "total_volume")).alias("AvgVolume"),
-        F.avg(on(logistic, fractional_days(F.col("order_purchase_timestamp"),
-                                           F.col("order_delivered_customer_date"))))
-        .alias("ActualDeliveryTime"),
-        F.avg(on(logistic, fractional_days(F.col("order_estimated_delivery_date"),
-                                           F.col("order_delivered_customer_date"))))
-        .alias("DeliveryDelay"),
-    ).where(F.col("_lg_orders") > 0)
+    def dsum(cond: Column, c: str) -> Column:
+        return F.sum(on(cond, F.col(c).cast("double")))
 
-    cats = (
-        facts.where(valid & (F.col("matched_items") > 0))
-        .select(*keys, UID, F.explode("categories").alias("category"))
-        .groupBy(*keys, UID).agg(F.count_distinct("category").alias("_cats"))
+    first = F.min(F.when(order_row, F.struct(
+        F.col("order_purchase_timestamp").alias("ts"), F.col("order_id").alias("oid"),
+        F.col("customer_city").alias("city"), F.col("customer_state").alias("state"),
+        F.col("customer_zip_code_prefix").alias("zip"))))
+    level1 = rows.groupBy(*keys, UID, "order_row", "category").agg(
+        first.alias("f"),
+        F.max(on(v, "order_purchase_timestamp")).alias("LastOrderDate"),
+        F.count(on(v, F.lit(1))).alias("TotalOrders"),
+        F.sum(on(v, "spent")).alias("TotalSpent"),
+        F.sum(on(v, "freight")).alias("TotalFreight"),
+        F.sum(on(v, "score_sum")).alias("_score_sum"),
+        F.sum(on(v, "score_n")).alias("_score_n"),
+        F.sum(on(v, "review_ids")).alias("NumberOfReviews"),
+        F.sum(on(v, "titles")).alias("NumberOfCommentTitles"),
+        F.sum(on(v, "messages")).alias("NumberOfComments"),
+        F.sum(on(lg, "matched_items")).alias("nb_item"),
+        F.count(on(lg, F.lit(1))).alias("_lg_orders"),
+        dsum(lg, "matched_items").alias("_items_sum"),
+        F.count(on(lg, "matched_items")).alias("_items_n"),
+        dsum(lg, "total_weight").alias("_weight_sum"),
+        F.count(on(lg, "total_weight")).alias("_weight_n"),
+        dsum(lg, "total_volume").alias("_volume_sum"),
+        F.count(on(lg, "total_volume")).alias("_volume_n"),
+        dsum(lg, "_delivery_days").alias("_delivery_sum"),
+        F.count(on(lg, "_delivery_days")).alias("_delivery_n"),
+        dsum(lg, "_delay_days").alias("_delay_sum"),
+        F.count(on(lg, "_delay_days")).alias("_delay_n"),
     )
 
-    out = main.join(cats, [*keys, UID], "left").select(
+    def mean(total: str, n: str) -> Column:
+        return F.try_divide(F.sum(total), F.sum(n).cast("double"))
+
+    person = level1.groupBy(*keys, UID).agg(
+        F.min("f").alias("f"),
+        F.max("LastOrderDate").alias("LastOrderDate"),
+        F.sum("TotalOrders").alias("TotalOrders"),
+        F.sum("TotalSpent").alias("TotalSpent"),
+        F.sum("TotalFreight").alias("TotalFreight"),
+        F.sum("_score_sum").alias("_score_sum"),
+        F.sum("_score_n").alias("_score_n"),
+        F.sum("NumberOfReviews").alias("NumberOfReviews"),
+        F.sum("NumberOfCommentTitles").alias("NumberOfCommentTitles"),
+        F.sum("NumberOfComments").alias("NumberOfComments"),
+        F.sum("nb_item").alias("nb_item"),
+        F.sum("_lg_orders").alias("_lg_orders"),
+        mean("_items_sum", "_items_n").alias("AvgItems"),
+        mean("_weight_sum", "_weight_n").alias("AvgWeight"),
+        mean("_volume_sum", "_volume_n").alias("AvgVolume"),
+        mean("_delivery_sum", "_delivery_n").alias("ActualDeliveryTime"),
+        mean("_delay_sum", "_delay_n").alias("DeliveryDelay"),
+        F.count(F.when(~F.col("order_row"), F.col("category"))).alias("_cats"),
+    ).where(F.col("_lg_orders") > 0)
+
+    out = person.select(
         *keys, UID,
         F.col("f.city").alias("customer_city"), F.col("f.state").alias("customer_state"),
         F.col("f.zip").alias("customer_zip_code_prefix"),
-        F.col("f.ts").alias("FirstOrderDate"), "LastOrderDate", "TotalOrders",
+        F.col("f.ts").alias("FirstOrderDate"), "LastOrderDate",
+        F.col("TotalOrders").cast("long").alias("TotalOrders"),
         F.col("TotalSpent").cast("decimal(28,2)").alias("TotalSpent"),
         F.col("TotalFreight").cast("decimal(28,2)").alias("TotalFreight"),
         "AvgItems", F.col("nb_item").cast("long").alias("nb_item"),
@@ -297,7 +347,7 @@ def customer_extract_from_facts(facts: DataFrame, geolocation: DataFrame,
         F.col("NumberOfReviews").cast("long").alias("NumberOfReviews"),
         F.col("NumberOfCommentTitles").cast("long").alias("NumberOfCommentTitles"),
         F.col("NumberOfComments").cast("long").alias("NumberOfComments"),
-        F.coalesce(F.col("_cats"), F.lit(0)).cast("long").alias("DifferentCategories"),
+        F.col("_cats").cast("long").alias("DifferentCategories"),
         "AvgWeight", "AvgVolume",
     )
     return _attach_centroid(out, geolocation).select(*keys, *EXTRACT_COLUMNS)
