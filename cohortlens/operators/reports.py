@@ -146,11 +146,12 @@ def seller_late_delivery_rate(items: DataFrame, orders: DataFrame,
     than ``min_delay`` days after the estimate. The mean delay (negative when
     early) is over the seller's delivered orders.
 
-    The (seller, order) pairs are deduplicated by a map-side partial
-    aggregation and the per-seller counts are partial sums, so a seller that
-    holds a large share of all items costs one row per task, not one hot task.
+    Items meet the delivered orders first, on the order key; the (seller,
+    order) pairs are then collapsed within that partitioning (a key that
+    contains the join key needs no second shuffle), and the per-seller counts
+    are partial sums, so a seller that holds a large share of all items costs
+    one row per task, not one hot task.
     """
-    pairs = items.select("seller_id", "order_id").distinct()
     delay = fractional_days(F.col("order_estimated_delivery_date"),
                             F.col("order_delivered_customer_date"))
     delivered = orders.where(
@@ -160,7 +161,8 @@ def seller_late_delivery_rate(items: DataFrame, orders: DataFrame,
     ).select("order_id", delay.alias("delay_days"))
     late = F.col("delay_days") > F.lit(float(min_delay))
     return (
-        pairs.join(delivered, "order_id")
+        items.select("seller_id", "order_id").join(delivered, "order_id")
+        .groupBy("seller_id", "order_id").agg(F.first("delay_days").alias("delay_days"))
         .groupBy("seller_id").agg(
             F.count(F.lit(1)).alias("delivered_orders"),
             F.count(F.when(late, F.lit(1))).alias("late_orders"),
