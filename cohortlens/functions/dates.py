@@ -40,9 +40,18 @@ def seconds_between(start: Column, end: Column) -> Column:
     return epoch_seconds(end) - epoch_seconds(start)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Exact ``end - start`` in microseconds (a long), on the zoneless wall-clock times."""
+    return F.timestamp_diff("MICROSECOND", start.cast("timestamp_ntz"), end.cast("timestamp_ntz"))
+
+
 def fractional_days(start: Column, end: Column) -> Column:
-    """``end - start`` in days, as a double (seconds / 86400)."""
-    return seconds_between(start, end).cast("double") / F.lit(float(SECONDS_PER_DAY))
+    """``end - start`` in days, as a double (seconds / 86400).
+
+    Computed from an exact microsecond count in long arithmetic, which stays in
+    generated code and is cheaper per row than decimal seconds.
+    """
+    return micros_between(start, end).cast("double") / F.lit(float(SECONDS_PER_DAY) * 1e6)
 
 
 def whole_days(start: Column, end: Column) -> Column:
