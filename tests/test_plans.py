@@ -30,3 +30,23 @@ def test_extract_aggregates_items_per_order_before_customers(spark):
     plan = _plan(C.customer_extract(t))
     assert "CartesianProduct" not in plan
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") >= 4
+
+
+def test_snapshots_read_each_fact_table_once(spark):
+    t = load_tables(spark, sf("sf0.001"))
+    plan = _plan(P.period_snapshots(t))
+    for table in ("shop_orders", "order_items", "order_reviews", "shop_customers"):
+        assert plan.count(f"{table}.parquet]") == 1, table
+    assert "SortMergeJoin [period" not in plan
+
+
+def test_seller_lateness_shuffles_items_once(spark):
+    t = load_tables(spark, sf("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(R.seller_late_delivery_rate(t.items, t.orders))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 3
