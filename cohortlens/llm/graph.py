@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.work import saved
@@ -31,34 +31,45 @@ def components(links: DataFrame) -> DataFrame:
             return edges.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component")).union(edges.select("v", "v").distinct())
 
 
-def link_in_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+def link_in_buckets(
+    buckets: DataFrame,
+    items: DataFrame,
+    plausible: Callable[[Column, Column], Column],
+    confirm: Callable[[DataFrame], DataFrame],
+) -> DataFrame | None:
     """All links needed to connect similar items that share a bucket: a, b; None if there are none.
 
-    `buckets` has long columns bucket and id; `confirm` keeps the truly similar rows of a frame of
-    candidate pairs (a, b). Instead of all pairs of a bucket, each round compares its items with a few
-    centres and then retires the centres. Items already connected are not compared again, and a bucket
-    is done when its items form one component, so a large group of near copies costs about one
-    comparison per copy. The number of centres doubles each round; the rounds end only when no pair of
-    unconnected items is left to compare, so no link between components is missed.
+    `buckets` has long columns bucket and id. `items` has id and sketch, a small value from which
+    `plausible` tells inside the join whether two items can be similar at all. `confirm` keeps the truly
+    similar rows of a frame of pairs (a, b).
+
+    Instead of all pairs of a bucket, each round compares its items with a few centres and then retires
+    the centres. Items already connected are not compared again, and a bucket is done when its items form
+    one component, so a large group of near copies costs about one comparison per copy. The rounds end
+    only when no unconnected items are left to compare, so no link between components is missed; each
+    round takes eight times as many centres as the last.
     """
     shared = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
-    rows = buckets.join(shared, "bucket")
+    rows = saved(buckets.join(shared, "bucket"), "shared")
     # Items that share many large buckets are central to their group: most copies link to them at once.
-    weight = rows.groupBy("id").agg(F.sum("size").alias("weight"))
-    rows = saved(rows.select("bucket", "id").join(weight, "id").withColumn("component", F.col("id")), "buckets")
+    weights = rows.groupBy("id").agg(F.sum("size").alias("weight")).join(items, "id")
+    rows = saved(rows.select("bucket", "id").join(weights, "id").withColumn("component", F.col("id")), "buckets")
     links, centres = None, 1
     while not rows.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(centres)), F.lit(centres))
-        picked = rows.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("weight", -F.col("id"), "component")).alias("top"))
-        picked = picked.select("bucket", (-F.col("top.col2")).alias("centre"), F.col("top.component").alias("centre_component"))
-        pairs = rows.join(picked, "bucket").where("component != centre_component")
+        rank = F.struct("weight", (-F.col("id")).alias("minus_id"), F.col("component").alias("centre_component"), F.col("sketch").alias("centre_sketch"))
+        picked = rows.groupBy("bucket", slot.alias("slot")).agg(F.max(rank).alias("top"))
+        picked = picked.select("bucket", (-F.col("top.minus_id")).alias("centre"), "top.centre_component", "top.centre_sketch")
+        worth = (F.col("component") != F.col("centre_component")) & plausible(F.col("sketch"), F.col("centre_sketch"))
+        pairs = rows.alias("r").join(picked.alias("p"), (F.col("r.bucket") == F.col("p.bucket")) & worth)
         pairs = pairs.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
         found = saved(confirm(pairs), "confirmed")
-        links = found if links is None else links.union(found)
-        parts = components(links)
-        rest = rows.join(picked.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
-        rest = rest.drop("component").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        unsettled = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = saved(rest.join(unsettled.select("bucket"), "bucket", "left_semi"), "buckets")
-        centres *= 2
+        rows = rows.join(picked.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            parts = components(links)
+            rows = rows.drop("component").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        unsettled = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        rows = saved(rows.join(unsettled.select("bucket"), "bucket", "left_semi"), "buckets")
+        centres *= 8
     return links

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.graph import components, link_in_buckets
@@ -14,7 +14,12 @@ from cohortlens.llm.words import mix, range_hashes, shingles, word_hashes
 from cohortlens.llm.work import saved
 
 UNIVERSE = 1 << 20
-BANDS, ROWS = 24, 4
+BANDS, ROWS = 42, 6
+#: Two sets with a Jaccard similarity of 0.8 differ in 26 of 256 one-bit MinHash values; 4 deviations more is 45.
+MOST_BITS = 45
+COORDINATES = 256
+#: Shingle hashes that a task keeps for documents it may meet again.
+MOST_HELD = 4_000_000
 _tables: dict[int, np.ndarray] = {}
 
 
@@ -35,9 +40,12 @@ def signature(grams: np.ndarray, coordinates: int) -> np.ndarray:
     return lowest
 
 
-def sketch(documents: DataFrame, words: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_high and set_low (128-bit digest of the set), buckets."""
-    starts = np.arange(bands) * rows
+def sketch(documents: DataFrame, words: int) -> DataFrame:
+    """Per document: doc_id, n_shingles, set_high and set_low (128-bit digest of the set), bits, buckets.
+
+    42 bands of 6 values miss a pair with a similarity of 0.8 three times in a million.
+    """
+    starts = np.arange(BANDS) * ROWS
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,18 +53,19 @@ def sketch(documents: DataFrame, words: int, bands: int = BANDS, rows: int = ROW
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 grams = shingles(word_hashes(text.as_py(), fold_case=True), words)
                 if len(grams):
-                    values = signature(grams, bands * rows).astype(np.uint64)
-                    keys = mix(range_hashes(mix(values + np.uint64(1)), starts, starts + rows) + np.arange(bands, dtype=np.uint64))
+                    values = signature(grams, COORDINATES).astype(np.uint64)
+                    keys = mix(range_hashes(mix(values + np.uint64(1)), starts, starts + ROWS) + np.arange(BANDS, dtype=np.uint64))
                     digest = [int(mix(grams + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64)) for salt in (1, 2)]
-                    out.append((doc_id.as_py(), len(grams), *digest, keys.view(np.int64)))
+                    bits = np.packbits((mix(values) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+                    out.append((doc_id.as_py(), len(grams), *digest, bits, keys.view(np.int64)))
                 else:
-                    out.append((doc_id.as_py(), 0, None, None, None))
+                    out.append((doc_id.as_py(), 0, None, None, None, None))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], schema=schema)
 
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_high", pa.int64()), ("set_low", pa.int64()), ("buckets", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_high", pa.int64()), ("set_low", pa.int64()), ("bits", pa.list_(pa.int64())), ("buckets", pa.list_(pa.int64()))])
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(build, "doc_id long, n_shingles long, set_high long, set_low long, buckets array<long>")
+    return texts.mapInArrow(build, "doc_id long, n_shingles long, set_high long, set_low long, bits array<long>, buckets array<long>")
 
 
 def _similar(texts: DataFrame, words: int, percent: int):
@@ -64,19 +73,22 @@ def _similar(texts: DataFrame, words: int, percent: int):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: dict[int, np.ndarray] = {}
+        held = 0
 
         def grams(doc_id: int, text: pa.Scalar) -> np.ndarray:
+            nonlocal held
             if doc_id not in recent:
-                while len(recent) > 16:
-                    recent.pop(next(iter(recent)))
                 recent[doc_id] = shingles(word_hashes(text.as_py(), fold_case=True), words)
+                held += len(recent[doc_id])
+                while held > MOST_HELD and len(recent) > 2:
+                    held -= len(recent.pop(next(iter(recent))))
             return recent[doc_id]
 
         for batch in batches:
             a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             kept = []
             for i in range(len(a)):
-                x, y = grams(a[i], batch.column(2)[i]), grams(b[i], batch.column(3)[i])
+                y, x = grams(b[i], batch.column(3)[i]), grams(a[i], batch.column(2)[i])
                 both = np.sort(np.concatenate((x, y)), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 kept.append(100 * common >= percent * (len(both) - common))
@@ -99,12 +111,19 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     Needs unique, non-null doc_id; other columns are ignored.
     """
     sketches = saved(sketch(documents, words), "sketches")
-    classes = sketches.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("class_id"), F.first("buckets").alias("buckets"))
+    classes = sketches.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("class_id"), F.first("buckets").alias("buckets"), F.first("bits").alias("bits"), F.first("n_shingles").alias("size"))
     buckets = saved(classes.select(F.explode("buckets").alias("bucket"), F.col("class_id").alias("id")), "classes")
     shared = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
     compared = buckets.join(shared, "bucket", "left_semi").select(F.col("id").alias("doc_id")).distinct()
     texts = saved(documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(compared, "doc_id", "left_semi"), "compared")
-    links = link_in_buckets(buckets, _similar(texts, words, percent))
+    items = classes.select(F.col("class_id").alias("id"), F.struct("size", *(F.col("bits")[i].alias(f"bits_{i}") for i in range(4))).alias("sketch"))
+
+    def plausible(a: Column, b: Column) -> Column:
+        differing = sum((F.bit_count(a[f"bits_{i}"].bitwiseXOR(b[f"bits_{i}"])) for i in range(1, 4)), F.bit_count(a["bits_0"].bitwiseXOR(b["bits_0"])))
+        smaller, larger = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
+        return (100 * smaller >= percent * larger) & (differing <= MOST_BITS)
+
+    links = link_in_buckets(buckets, items, plausible, _similar(texts, words, percent))
     found = sketches.join(classes.select("set_high", "set_low", "class_id"), ["set_high", "set_low"], "left")
     if links is None:
         found = found.withColumn("component", F.lit(None).cast("long"))
