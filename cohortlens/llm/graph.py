@@ -31,30 +31,49 @@ def components(links: DataFrame) -> DataFrame:
             return edges.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component")).union(edges.select("v", "v").distinct())
 
 
+def shared_rows(buckets: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of buckets that hold several items: bucket, id, weight and the sketch of the item.
+
+    `buckets` has long columns bucket and id, `items` has id and sketch. Items that share many large buckets
+    weigh most: they are central to their group, so most of its copies are similar to them.
+    """
+    shared = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
+    rows = saved(buckets.join(shared, "bucket"), "shared")
+    weights = rows.groupBy("id").agg(F.sum("size").alias("weight"))
+    return rows.select("bucket", "id").join(weights.join(items, "id"), "id").select("bucket", "id", "weight", "sketch")
+
+
+def unsettled(rows: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Rows, with their component, of the buckets whose items are not all connected.
+
+    Without links, components stay as they are; at the start every item is its own.
+    """
+    if links is not None:
+        rows = rows.drop("component").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    elif "component" not in rows.columns:
+        rows = rows.withColumn("component", F.col("id"))
+    open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return saved(rows.join(open_.select("bucket"), "bucket", "left_semi"), "buckets")
+
+
 def link_in_buckets(
-    buckets: DataFrame,
-    items: DataFrame,
+    rows: DataFrame,
     plausible: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
+    links: DataFrame | None = None,
 ) -> DataFrame | None:
     """All links needed to connect similar items that share a bucket: a, b; None if there are none.
 
-    `buckets` has long columns bucket and id. `items` has id and sketch, a small value from which
-    `plausible` tells inside the join whether two items can be similar at all. `confirm` keeps the truly
-    similar rows of a frame of pairs (a, b).
+    `rows` comes from shared_rows. `plausible` tells from two sketches, inside the join, whether items can be
+    similar at all. `confirm` keeps the truly similar rows of a frame of pairs (a, b). `links` are known before.
 
     Instead of all pairs of a bucket, each round compares its items with a few centres and then retires
     the centres. Items already connected are not compared again, and a bucket is done when its items form
     one component, so a large group of near copies costs about one comparison per copy. The rounds end
     only when no unconnected items are left to compare, so no link between components is missed; each
-    round takes eight times as many centres as the last.
+    round takes 64 times as many centres as the last.
     """
-    shared = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
-    rows = saved(buckets.join(shared, "bucket"), "shared")
-    # Items that share many large buckets are central to their group: most copies link to them at once.
-    weights = rows.groupBy("id").agg(F.sum("size").alias("weight")).join(items, "id")
-    rows = saved(rows.select("bucket", "id").join(weights, "id").withColumn("component", F.col("id")), "buckets")
-    links, centres = None, 1
+    rows, centres = unsettled(rows, links), 1
     while not rows.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(centres)), F.lit(centres))
         rank = F.struct("weight", (-F.col("id")).alias("minus_id"), F.col("component").alias("centre_component"), F.col("sketch").alias("centre_sketch"))
@@ -65,11 +84,10 @@ def link_in_buckets(
         pairs = pairs.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
         found = saved(confirm(pairs), "confirmed")
         rows = rows.join(picked.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
-        if not found.isEmpty():
+        if found.isEmpty():
+            rows = unsettled(rows, None)
+        else:
             links = found if links is None else links.union(found)
-            parts = components(links)
-            rows = rows.drop("component").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        unsettled = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = saved(rows.join(unsettled.select("bucket"), "bucket", "left_semi"), "buckets")
-        centres *= 8
+            rows = unsettled(rows, links)
+        centres *= 64
     return links

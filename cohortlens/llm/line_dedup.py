@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.graph import components, link_in_buckets
+from cohortlens.llm.graph import components, link_in_buckets, shared_rows
 from cohortlens.llm.words import mix, range_hashes, word_hashes
 from cohortlens.llm.work import saved
 
@@ -142,7 +142,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         differing = sum((F.bit_count(a[f"b{i}"].bitwiseXOR(b[f"b{i}"])) for i in range(1, 4)), F.bit_count(a["b0"].bitwiseXOR(b["b0"])))
         return (differing <= MOST_BITS) & (F.least(a["words"], b["words"]) * 2 >= F.greatest(a["words"], b["words"]))
 
-    links = link_in_buckets(buckets, items, plausible, _similar(texts))
+    links = link_in_buckets(shared_rows(buckets, items), plausible, _similar(texts))
     group = F.col("form")
     if links is not None:
         forms = forms.join(components(links).withColumnRenamed("id", "form"), "form", "left")

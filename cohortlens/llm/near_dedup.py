@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.graph import components, link_in_buckets
+from cohortlens.llm.graph import components, link_in_buckets, shared_rows, unsettled
 from cohortlens.llm.words import mix, range_hashes, shingles, word_hashes
 from cohortlens.llm.work import saved
 
@@ -68,8 +68,12 @@ def sketch(documents: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(build, "doc_id long, n_shingles long, set_high long, set_low long, bits array<long>, buckets array<long>")
 
 
-def _similar(texts: DataFrame, words: int, percent: int):
-    """Keeps pairs (a, b) whose whole shingle sets have at least the given Jaccard percentage."""
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the whole shingle sets of pairs (a, b): a, b, common, linked and rest.
+
+    `rest` has shingles of a outside b: so many of them, in hash order, that any set similar to a which
+    shares more with a than b explains has one of them too (prefix filtering).
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: dict[int, np.ndarray] = {}
@@ -86,20 +90,55 @@ def _similar(texts: DataFrame, words: int, percent: int):
 
         for batch in batches:
             a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            kept = []
+            out = []
             for i in range(len(a)):
                 y, x = grams(b[i], batch.column(3)[i]), grams(a[i], batch.column(2)[i])
-                both = np.sort(np.concatenate((x, y)), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * common >= percent * (len(both) - common))
-            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+                outside = x[y[np.minimum(np.searchsorted(y, x), len(y) - 1)] != x]
+                common = len(x) - len(outside)
+                least = max(1, -(-percent * len(x) // 100) - common)
+                out.append((common, 100 * common >= percent * (len(x) + len(y) - common), outside[: max(0, len(outside) - least + 1)].view(np.int64)))
+            if out:
+                columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.bool_(), pa.list_(pa.int64())), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["a", "b", "common", "linked", "rest"])
+
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return joined.mapInArrow(compare, "a long, b long, common long, linked boolean, rest array<long>")
+
+
+def _links(classes: DataFrame, buckets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """Links between classes of equal sets that connect all similar ones: a, b.
+
+    First every bucket's items are compared with its centre. Sets s and m that share nothing outside the
+    centre c have at most min(|s & c|, |m & c|) shingles in common, which settles nearly all other pairs of a
+    large group of edited copies without a look at their texts. Pairs that do share something outside the
+    centre meet in a bucket of that shingle.
+    """
+    bits = [F.col("bits")[i].alias(f"bits_{i}") for i in range(4)]
+    items = classes.select(F.col("class_id").alias("id"), F.struct("size", *bits, F.col("size").alias("common")).alias("sketch"))
+    rows = saved(shared_rows(buckets, items), "rows")
+    top = rows.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus_id"))).alias("top"))
+    rows = rows.join(top.select("bucket", (-F.col("top.minus_id")).alias("centre")), "bucket").where("id != centre")
+    pairs = rows.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    compared = saved(_compared(pairs, texts, words, percent), "compared-sets")
+    links = compared.where("linked").select("a", "b")
+    rows = unsettled(rows, None if links.isEmpty() else links)
+    seen = compared.select(F.col("a").alias("id"), F.col("b").alias("centre"), "common", "rest")
+    bounded = rows.join(seen.drop("rest"), ["id", "centre"]).withColumn("sketch", F.col("sketch").withField("common", F.col("common")))
+    outside = seen.join(rows.select("id", "centre").distinct(), ["id", "centre"]).select("id", F.explode("rest").alias("shingle"), "centre")
+    outside = outside.select(F.xxhash64("centre", "shingle").alias("bucket"), "id")
+
+    def plausible(a: Column, b: Column) -> Column:
+        differing = sum((F.bit_count(a[f"bits_{i}"].bitwiseXOR(b[f"bits_{i}"])) for i in range(1, 4)), F.bit_count(a["bits_0"].bitwiseXOR(b["bits_0"])))
+        most = F.least(a["common"], b["common"])
+        return (100 * most >= percent * (a["size"] + b["size"] - most)) & (differing <= MOST_BITS)
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+        return _compared(pairs, texts, words, percent).where("linked").select("a", "b")
 
-    return confirm
+    rows = bounded.select("bucket", "id", "weight", "sketch").union(shared_rows(outside, items))
+    return link_in_buckets(rows, plausible, confirm, None if links.isEmpty() else links)
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -116,14 +155,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     shared = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
     compared = buckets.join(shared, "bucket", "left_semi").select(F.col("id").alias("doc_id")).distinct()
     texts = saved(documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(compared, "doc_id", "left_semi"), "compared")
-    items = classes.select(F.col("class_id").alias("id"), F.struct("size", *(F.col("bits")[i].alias(f"bits_{i}") for i in range(4))).alias("sketch"))
-
-    def plausible(a: Column, b: Column) -> Column:
-        differing = sum((F.bit_count(a[f"bits_{i}"].bitwiseXOR(b[f"bits_{i}"])) for i in range(1, 4)), F.bit_count(a["bits_0"].bitwiseXOR(b["bits_0"])))
-        smaller, larger = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
-        return (100 * smaller >= percent * larger) & (differing <= MOST_BITS)
-
-    links = link_in_buckets(buckets, items, plausible, _similar(texts, words, percent))
+    links = _links(classes, buckets, texts, words, percent)
     found = sketches.join(classes.select("set_high", "set_low", "class_id"), ["set_high", "set_low"], "left")
     if links is None:
         found = found.withColumn("component", F.lit(None).cast("long"))
