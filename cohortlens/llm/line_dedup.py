@@ -23,7 +23,7 @@ SIMILARITY = 0.8
 #: Lines of fewer words are duplicates only if their normal forms are equal.
 LEAST_WORDS = 5
 #: SimHash bits in which lines may differ and still be compared.
-MOST_BITS = 40
+MOST_BITS = 24
 _DIGIT, _OTHER = re.compile(r"\d"), re.compile(r"[^\w\n]+|_+")
 
 
@@ -41,11 +41,19 @@ def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def edit_similarity(a: str, b: str) -> float:
-    """One minus the edit distance over the longer length; Myers' bit-parallel distance."""
+    """One minus the edit distance over the longer length; Myers' bit-parallel distance between the ends that agree."""
+    longest = max(len(a), len(b), 1)
+    for turn in (1, -1):
+        low, high = 0, min(len(a), len(b))
+        a, b = a[::turn], b[::turn]
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle - 1)
+        a, b = a[low:][::turn], b[low:][::turn]
     if len(a) < len(b):
         a, b = b, a
     if not b:
-        return 0.0 if a else 1.0
+        return 1 - len(a) / longest
     where: dict[str, int] = {}
     for i, c in enumerate(b):
         where[c] = where.get(c, 0) | 1 << i
@@ -58,7 +66,7 @@ def edit_similarity(a: str, b: str) -> float:
         distance += bool(rise & top) - bool(fall & top)
         rise, fall = (rise << 1 | 1) & full, fall << 1 & full
         up, down = fall | (full & ~((same | down) | rise)), rise & (same | down)
-    return 1 - distance / len(a)
+    return 1 - distance / longest
 
 
 def _line_rows(documents: DataFrame) -> DataFrame:

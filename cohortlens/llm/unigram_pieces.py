@@ -9,7 +9,8 @@ each step of the search together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Words kept per task before the memory is started afresh.
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
 _WORST = -1e18
 
 
@@ -30,43 +31,40 @@ class Pieces:
     scores: list[float]
     ids: list[int]
     bytes: list[int]
-    base: np.ndarray = field(init=False)
-    check: np.ndarray = field(init=False)
-    piece: np.ndarray = field(init=False)
 
-    def __post_init__(self) -> None:
-        self.base, self.check, self.piece = _double_array([t.encode() for t in self.texts])
+    @cached_property
+    def trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Base, check and piece number of every state."""
+        return _double_array([t.encode() for t in self.texts])
 
 
 def _double_array(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Trie over byte strings: the child of state s by byte b is base[s] + b, if check there is s."""
     order = sorted(range(len(keys)), key=keys.__getitem__)
+    words = [keys[i] for i in order]
     size = 1 << max(10, (3 * sum(map(len, keys)) + 512).bit_length())
-    base, check, piece = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    check[0], low = 0, 1
-    todo = [(0, 0, len(order), 0)]
+    taken, base, check, piece = bytearray(size), [0] * size, [-1] * size, [-1] * size
+    taken[0], check[0] = 1, 0
+    todo, low = [(0, 0, len(words), 0)], 1
     while todo:
         state, begin, end, depth = todo.pop()
-        if len(keys[order[begin]]) == depth:
+        if begin < end and len(words[begin]) == depth:
             piece[state] = order[begin]
             begin += 1
-        if begin == end:
+        starts = [i for i in range(begin, end) if i == begin or words[i][depth] != words[i - 1][depth]]
+        if not starts:
             continue
-        firsts, starts = np.unique([keys[order[i]][depth] for i in range(begin, end)], return_index=True)
-        at = low
-        while True:
-            free = np.flatnonzero(check[at + firsts[0] : at + firsts[0] + 4096] < 0) + at
-            fits = free[(check[free[:, None] + firsts] < 0).all(axis=1)]
-            if len(fits):
-                break
-            at += 4096
-        base[state] = fits[0]
-        check[fits[0] + firsts] = state
-        while check[low + 1] >= 0:
-            low += 1
-        bounds = [*(starts + begin).tolist(), end]
-        todo += [(int(fits[0] + b), bounds[i], bounds[i + 1], depth + 1) for i, b in enumerate(firsts.tolist())]
-    return base, check, piece
+        letters = [words[i][depth] for i in starts]
+        low = taken.index(0, low)
+        free = max(low, letters[0] + 1)
+        while any(taken[free - letters[0] + b] for b in letters):
+            free = taken.index(0, free + 1)
+        base[state] = free - letters[0]
+        for b, i, j in zip(letters, starts, [*starts[1:], end], strict=True):
+            child = base[state] + b
+            taken[child], check[child] = 1, state
+            todo.append((child, i, j, depth + 1))
+    return np.array(base, np.int32), np.array(check, np.int32), np.array(piece, np.int32)
 
 
 def load_pieces(path: str) -> Pieces:
@@ -97,6 +95,7 @@ def best_cuts(words: list[bytes], vocabulary: Pieces) -> list[list[int]]:
     """
     if not words:
         return []
+    base, check, piece = vocabulary.trie
     scores, ids = np.array([*vocabulary.scores, 0.0]), np.array([*vocabulary.ids, 0])
     fallback = min(vocabulary.scores, default=0.0) - 20
     lengths = np.array([len(w) for w in words])
@@ -116,12 +115,12 @@ def best_cuts(words: list[bytes], vocabulary: Pieces) -> list[list[int]]:
         best[rows[better], start + 1], cut[rows[better], start + 1], used[rows[better], start + 1] = value[better], start, -1
         state, end = np.zeros(len(rows), np.int64), start
         while len(rows):
-            step = vocabulary.base[state] + data[rows, end]
-            on = (end < lengths[rows]) & (vocabulary.check[step] == state)
+            step = base[state] + data[rows, end]
+            on = (end < lengths[rows]) & (check[step] == state)
             rows, state, end = rows[on], step[on], end + 1
             if not len(rows):
                 break
-            found = vocabulary.piece[state]
+            found = piece[state]
             value = np.where(found >= 0, best[rows, start] + scores[found], _WORST)
             better = value > best[rows, end]
             hit = rows[better]
