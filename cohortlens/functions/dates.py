@@ -42,7 +42,13 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact ``end - start`` in microseconds (a long), on the zoneless wall-clock times."""
-    return F.timestamp_diff("MICROSECOND", start.cast("timestamp_ntz"), end.cast("timestamp_ntz"))
+    return _epoch_micros(end) - _epoch_micros(start)
+
+
+def _epoch_micros(ts: Column) -> Column:
+    ntz = ts.cast("timestamp_ntz")
+    seconds = F.unix_date(ntz.cast("date")).cast("long") * SECONDS_PER_DAY + F.hour(ntz) * 3600 + F.minute(ntz) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ntz) * 1_000_000).cast("long")
 
 
 def fractional_days(start: Column, end: Column) -> Column:

@@ -106,10 +106,14 @@ def standardize(df: DataFrame, features: Sequence[str] = FEATURES_12,
     return joined.select(*others, *scaled).select(*df.columns)
 
 
-def stack_periods(frames: Sequence[DataFrame], tag: str = "period") -> DataFrame:
-    """Append frames tagged with their index, keeping every row (union all)."""
+def stack_periods(frames: Sequence[DataFrame], tag: str = "period",
+                  indexes: Sequence[int] | None = None) -> DataFrame:
+    """Append frames tagged with their index, keeping every row (union all).
+
+    ``indexes`` names the frames when some are left out; by default they count from 0.
+    """
     out = None
-    for i, frame in enumerate(frames):
+    for i, frame in zip(range(len(frames)) if indexes is None else indexes, frames, strict=True):
         tagged = frame.select(F.lit(i).cast("int").alias(tag),
                               *[c for c in frame.columns if c != tag])
         out = tagged if out is None else out.unionByName(tagged)

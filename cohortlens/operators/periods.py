@@ -27,8 +27,6 @@ from cohortlens.sources.tables import SourceTables
 DEFAULT_START = "2017-01-01"
 DEFAULT_END = "2018-01-01"
 DEFAULT_PERIODS = 15
-# A calendar is broadcast to every task; this bounds its size.
-MAX_CALENDAR_ROWS = 100_000
 
 CALENDAR_SCHEMA = T.StructType([
     T.StructField("period", T.IntegerType(), False),
@@ -72,7 +70,7 @@ def expanding_calendar(spark: SparkSession, start: str = DEFAULT_START,
 
 
 def checked_calendar(calendar: DataFrame) -> DataFrame:
-    """Validate a caller's calendar and return it ready to broadcast."""
+    """A caller's calendar with its declared types; Spark broadcasts it when its size allows."""
     cal = calendar.select(
         F.col("period").cast("int").alias("period"),
         (F.col("label") if "label" in calendar.columns
@@ -80,10 +78,7 @@ def checked_calendar(calendar: DataFrame) -> DataFrame:
         F.col("period_start").cast("timestamp_ntz").alias("period_start"),
         F.col("period_end").cast("timestamp_ntz").alias("period_end"),
     )
-    n = cal.count()
-    if n > MAX_CALENDAR_ROWS:
-        raise ValueError(f"calendar has {n} rows; at most {MAX_CALENDAR_ROWS} can be broadcast")
-    return F.broadcast(cal)
+    return cal
 
 
 def tag_periods(df: DataFrame, calendar: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,9 @@ from cohortlens.operators.cleaning import CleaningResult, clean_with_audit
 from cohortlens.operators.features import FEATURES_12, prepare_features, standardize
 from cohortlens.operators.periods import expanding_calendar, payment_snapshots, period_snapshots
 from cohortlens.session import work_dir
-from cohortlens.sources.store import save_table, table_complete
-from cohortlens.sources.tables import SourceTables, load_tables
+from cohortlens.sources.schemas import SOURCE_SCHEMAS
+from cohortlens.sources.store import list_files, save_table, table_complete
+from cohortlens.sources.tables import SourceTables, load_tables, table_path
 
 REPORT_DIGITS = 6
 
@@ -62,22 +64,26 @@ class StudyTables:
     scaled: DataFrame
 
 
-_SHARED: dict[tuple[str, str], StudyTables] = {}
+_SHARED: dict[tuple[str, str, str], StudyTables] = {}
+
+
+def input_version(spark: SparkSession, root: str) -> str:
+    """A digest of the source tables' files, their sizes and times of change."""
+    files = [f for name in SOURCE_SCHEMAS for f in list_files(spark, table_path(root, name))]
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]
 
 
 def shared_study(spark: SparkSession, root: str) -> StudyTables:
-    """Default-calendar study tables, built once per Spark application and root.
+    """Default-calendar study tables, built once per Spark application, root and state of its files.
 
     The jobs of one application (a scheduled study run, say) all read the same
     saved snapshots, cleaned extracts and feature tables instead of rebuilding
     them; a new application always builds its own under its own folder.
     """
-    import os
-
     app = spark.sparkContext.applicationId
-    key = (app, os.path.abspath(root))
+    key = (app, root, input_version(spark, root))
     if key not in _SHARED:
-        _SHARED[key] = study_tables(spark, root, f"study/{app}")
+        _SHARED[key] = study_tables(spark, root, f"study/{app}/{key[2]}")
     return _SHARED[key]
 
 

@@ -9,7 +9,7 @@ from cohortlens.operators import distributions as D
 from cohortlens.operators import features as X
 from cohortlens.operators import segments as S
 from cohortlens.operators.features import FEATURES_12, STUDY_CONFIGS
-from cohortlens.plans.common import for_report, out_dir, saved, shared_study, study_tables
+from cohortlens.plans.common import for_report, input_version, out_dir, saved, shared_study, study_tables
 from cohortlens.sources.store import overwrite_partitions, save_table
 
 UID = "customer_unique_id"
@@ -53,7 +53,7 @@ def stack_periods(spark: SparkSession, root: str) -> DataFrame:
     st = shared_study(spark, root)
     periods = sorted(r[0] for r in st.features.select("period").distinct().collect())
     frames = [st.features.where(F.col("period") == p).drop("period") for p in periods]
-    stacked = X.stack_periods(frames)
+    stacked = X.stack_periods(frames, indexes=periods)
     return for_report(stacked.select("period", UID, "Recency", "AvgBasket", "DeliveryDelay"))
 
 
@@ -198,10 +198,12 @@ def segmentation_study(spark: SparkSession, root: str, resume: bool = True) -> D
 
     Saves period and payment snapshots, cleaned extracts, features, scaled
     features, the stability sweep and the scaled drift. With ``resume``, a rerun
-    after a stop reuses every table that was completely written.
+    over the same input files reuses every table that was completely written;
+    changed inputs start a new study.
     """
-    base = out_dir(spark, root, "segmentation_study")
-    st = study_tables(spark, root, "segmentation_study", save=True, resume=resume)
+    job = f"segmentation_study/{input_version(spark, root)}"
+    base = out_dir(spark, root, job)
+    st = study_tables(spark, root, job, save=True, resume=resume)
     sweep = saved(spark, f"{base}/stability_sweep", lambda: S.stability_sweep(st.scaled),
                   resume=resume)
     drift = saved(spark, f"{base}/feature_drift", lambda: D.feature_drift(st.scaled),

@@ -53,5 +53,5 @@ def work_dir(spark: SparkSession, root: str, job: str) -> str:
     Outputs of different source roots never share a folder, and a rerun of the
     same job over the same root replaces its own outputs.
     """
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1((root if ":" in root else os.path.abspath(root)).encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/cohortlens/{tag}/{job}"

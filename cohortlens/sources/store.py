@@ -33,6 +33,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of the file at ``path``, or of all files of a folder."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True) if fs.exists(p) else None
+    while files is not None and files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
+
+
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path``, replacing it, and return the saved table."""
@@ -67,9 +82,17 @@ def read_buckets(spark: SparkSession, path: str, buckets: list[int] | None = Non
             spark.createDataFrame([], schema)
     else:
         df = spark.read.parquet(path)
+    df = df.na.drop(how="all", subset=[c for c in df.columns if c != BUCKET])
     return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
 
 
+def _markers(table: DataFrame, buckets: list[int]) -> DataFrame:
+    """A row of nulls per bucket: a bucket that lost its last row is then still written over."""
+    rows = table.sparkSession.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+    return rows.select(*[F.col(f.name) if f.name == BUCKET else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in table.schema.fields])
+
+
 def touched_buckets(df: DataFrame, bucket_col: str, buckets: int) -> list[int]:
     # At most ``buckets`` distinct values reach the driver.
     return sorted(r[0] for r in with_bucket(df.select(bucket_col), bucket_col, buckets)
@@ -99,6 +122,7 @@ def upsert(spark: SparkSession, path: str, changed: DataFrame, key: str, buckets
         old = read_buckets(spark, path, touched, schema=changed_b.schema)
         new = (old.join(gone.select(key).distinct(), key, "left_anti")
                .unionByName(changed_b.select(*old.columns))
+               .unionByName(_markers(old, touched))
                .checkpoint(eager=True))
         overwrite_partitions(new, path, [BUCKET])
     return read_buckets(spark, path, schema=changed_b.schema).drop(BUCKET)

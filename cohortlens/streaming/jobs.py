@@ -26,16 +26,18 @@ from cohortlens.operators.customers import UID, customer_extract_from_facts
 from cohortlens.session import work_dir
 from cohortlens.sources.schemas import SOURCE_SCHEMAS
 from cohortlens.sources.store import (
-    BUCKET, path_exists, read_buckets, save_table, table_complete, touched_buckets, upsert,
+    BUCKET, is_folder, path_exists, read_buckets, save_table, table_complete, touched_buckets, upsert,
     with_bucket,
 )
 from cohortlens.sources.tables import scan_table, table_path
 
 DEFAULT_BUCKETS = 64
+# Files that a micro-batch takes at most; what is left waits for the next one.
+FILES_PER_BATCH = 1000
 
 
 def read_stream(spark: SparkSession, source: tuple[str, str | None], name: str,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream Parquet files of table ``name`` from ``(folder, file glob or None)``."""
     folder, glob = source
     reader = (spark.readStream.schema(SOURCE_SCHEMAS[name])
@@ -52,10 +54,13 @@ def _run(query_writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def _source(root: str, name: str, sources: dict | None) -> tuple[str, str | None]:
-    """A folder of arriving files for ``name`` if given, else the table's file under ``root``."""
+def _source(spark: SparkSession, root: str, name: str,
+            sources: dict | None) -> tuple[str, str | None]:
+    """A folder of arriving files for ``name`` if given, else the table's folder or file under ``root``."""
     if sources and name in sources:
         return sources[name], None
+    if is_folder(spark, table_path(root, name)):
+        return table_path(root, name), None
     return root.rstrip("/"), table_path(root, name).rsplit("/", 1)[1]
 
 
@@ -67,7 +72,7 @@ def seller_revenue_stream(spark: SparkSession, root: str, sources: dict | None =
     base = base or work_dir(spark, root, "seller_revenue_stream")
     delivered = scan_table(spark, root, "shop_orders").where(
         is_status(F.col("order_status"), DELIVERED)).select("order_id")
-    items = read_stream(spark, _source(root, "order_items", sources), "order_items")
+    items = read_stream(spark, _source(spark, root, "order_items", sources), "order_items")
     agg = (items.join(delivered, "order_id").groupBy("seller_id")
            .agg(F.sum("price").cast("decimal(28,2)").alias("total_sales"),
                 F.count(F.lit(1)).alias("items")))
@@ -87,7 +92,7 @@ def zip_review_stream(spark: SparkSession, root: str, sources: dict | None = Non
             .join(scan_table(spark, root, "shop_customers")
                   .select("customer_id", "customer_zip_code_prefix"), "customer_id")
             .select("order_id", "customer_zip_code_prefix"))
-    reviews = read_stream(spark, _source(root, "order_reviews", sources), "order_reviews")
+    reviews = read_stream(spark, _source(spark, root, "order_reviews", sources), "order_reviews")
     agg = (reviews.join(zips, "order_id").groupBy("customer_zip_code_prefix")
            .agg(F.count(F.lit(1)).alias("review_rows"),
                 F.sum("review_score").alias("_s"), F.count("review_score").alias("_n")))
@@ -125,13 +130,13 @@ def late_deliveries_stream(spark: SparkSession, root: str, sources: dict | None
     """Late-delivery report maintained over a stream of order records.
 
     State version ``v=<batch>`` holds the candidates (not cancelled, approved,
-    delayed enough) whose approval is not behind the current cutoff, with the
-    anchor; a replayed batch rewrites its own version from the previous one.
+    delayed enough) whose approval is not behind the current cutoff; the anchor over
+    all rows read is kept beside it, so it also survives a state without candidates. A replayed batch rewrites its own version from the previous one.
     """
     base = base or work_dir(spark, root, "late_deliveries_stream")
-    state = f"{base}/state"
+    state, anchor_state = f"{base}/state", f"{base}/anchor"
     report = f"{base}/late_deliveries"
-    orders = read_stream(spark, _source(root, "shop_orders", sources), "shop_orders")
+    orders = read_stream(spark, _source(spark, root, "shop_orders", sources), "shop_orders")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         delay = fractional_days(F.col("order_estimated_delivery_date"),
@@ -148,16 +153,16 @@ def late_deliveries_stream(spark: SparkSession, root: str, sources: dict | None
         prev = _latest_version(spark, state, batch_id)
         if prev is not None:
             old = spark.read.parquet(f"{state}/v={prev}")
-            cand = old.drop("_anchor").unionByName(fresh.drop("_purchase"))
-            anchors = old.select(F.col("_anchor").alias("a")).limit(1).unionByName(batch_anchor)
+            cand = old.unionByName(fresh.drop("_purchase"))
+            anchors = spark.read.parquet(f"{anchor_state}/v={prev}").unionByName(batch_anchor)
         else:
             cand = fresh.drop("_purchase")
             anchors = batch_anchor
-        anchor = anchors.agg(F.max("a")).scalar()
+        anchor = save_table(anchors.agg(F.max("a").alias("a")), f"{anchor_state}/v={batch_id}").scalar()
         cutoff = months_back_midnight(anchor, months)
-        kept = cand.where(F.col("order_approved_at") >= cutoff).withColumn("_anchor", anchor)
+        kept = cand.where(F.col("order_approved_at") >= cutoff)
         saved = save_table(kept, f"{state}/v={batch_id}")
-        save_table(saved.drop("_anchor", "order_approved_at"), report)
+        save_table(saved.drop("order_approved_at"), report)
 
     _run(orders.writeStream.foreachBatch(process), f"{base}/checkpoint")
     return (spark.read.parquet(report)
@@ -237,9 +242,9 @@ def customer_extract_stream(spark: SparkSession, root: str, sources: dict | None
     geolocation = scan_table(spark, root, "geolocation")
     products = scan_table(spark, root, "products")
     partials = _partials(
-        read_stream(spark, _source(root, "shop_orders", sources), "shop_orders"),
-        read_stream(spark, _source(root, "order_items", sources), "order_items"),
-        read_stream(spark, _source(root, "order_reviews", sources), "order_reviews"),
+        read_stream(spark, _source(spark, root, "shop_orders", sources), "shop_orders"),
+        read_stream(spark, _source(spark, root, "order_items", sources), "order_items"),
+        read_stream(spark, _source(spark, root, "order_reviews", sources), "order_reviews"),
         products)
     folded = _fold_orders(partials)
 
@@ -260,7 +265,7 @@ def customer_extract_stream(spark: SparkSession, root: str, sources: dict | None
         upsert(spark, extract_path, fresh, UID, buckets, deleted=gone)
 
     _run(folded.writeStream.outputMode("update").foreachBatch(process), f"{base}/checkpoint")
-    return (spark.read.parquet(extract_path)
+    return (read_buckets(spark, extract_path)
             .select(UID, "FirstOrderDate", "LastOrderDate", "TotalOrders", "TotalSpent",
                     "nb_item",
                     (F.round("AverageReviewScore", 6) + F.lit(0.0)).alias("AverageReviewScore"),

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.functions.dates import fractional_days
 from cohortlens.operators import cleaning as K
 from cohortlens.operators import customers as C
 from cohortlens.operators import distributions as D
@@ -282,3 +283,15 @@ def test_kmeans_recovers_planted_groups(spark):
     assert S.adjusted_rand_index(truth, labels).collect()[0]["ari"] == pytest.approx(1.0)
     assert fit.cost == min(fit.costs)
     assert fit.centroids == sorted(fit.centroids)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
+def test_day_differences_ignore_the_session_time_zone(spark, zone):
+    # Clocks in Sao Paulo skipped the midnight of 2017-10-15.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2017-10-15 00:00:00' a, timestamp_ntz'2017-10-18 00:00:00' b")
+        assert row.select(fractional_days(row.a, row.b)).first()[0] == 3.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
