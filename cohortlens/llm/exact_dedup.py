@@ -132,7 +132,7 @@ def _byte_checked(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Split groups whose texts share a digest but not all bytes."""
     text = F.coalesce("text", F.lit(""))
     copies = members.where("group_size > 1")
-    held = texts.join(copies, "doc_id").select("doc_id", "keep_id", text.alias("text"))
+    held = saved(texts.join(copies, "doc_id").select("doc_id", "keep_id", text.alias("text")), "copies")
     kept = held.where("doc_id = keep_id").select("keep_id", F.col("text").alias("kept_text"))
     different = saved(held.join(kept, "keep_id").where("text != kept_text").select("doc_id", "text"), "collisions")
     result = members
