@@ -8,6 +8,7 @@ one block at least, so only lines with a common block are compared. Their edit s
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,6 +70,14 @@ def edit_similarity(a: str, b: str) -> float:
     return 1 - distance / longest
 
 
+def are_similar(a: str, b: str) -> bool:
+    """Whether the edit similarity is high enough; the count of unmatched characters rules most others out."""
+    longest = max(len(a), len(b), 1)
+    left, right = Counter(a), Counter(b)
+    unmatched = max((left - right).total(), (right - left).total())
+    return 1 - unmatched / longest >= SIMILARITY and edit_similarity(a, b) >= SIMILARITY
+
+
 def _line_rows(documents: DataFrame) -> DataFrame:
     """Every line that has a word: doc_id, line, form (hash of the normal form), words, blocks."""
 
@@ -104,7 +113,7 @@ def _similar(forms: DataFrame):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-            yield batch.select([0, 1]).filter(pa.array([edit_similarity(x, y) >= SIMILARITY for x, y in texts], pa.bool_()))
+            yield batch.select([0, 1]).filter(pa.array([are_similar(x, y) for x, y in texts], pa.bool_()))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         left, right = forms.toDF("a", "text_a"), forms.toDF("b", "text_b")

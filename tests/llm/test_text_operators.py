@@ -220,6 +220,7 @@ def test_edit_similarity():
     for _ in range(300):
         a, b = ("".join(_random.choices("abc", k=_random.randint(0, 12))) for _ in range(2))
         assert line_dedup.edit_similarity(a, b) == pytest.approx(1 - distance(a, b) / max(len(a), len(b), 1))
+        assert line_dedup.are_similar(a, b) == (line_dedup.edit_similarity(a, b) >= line_dedup.SIMILARITY)
 
 
 def test_articles(spark):
