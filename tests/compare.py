@@ -1,22 +1,10 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Plain Python values of result rows, for comparisons."""
 
 from __future__ import annotations
 
 import decimal
 import math
 
-import duckdb
-
-SOURCE_TABLES = ("shop_orders", "shop_customers", "order_items", "order_payments", "order_reviews",
-                 "products", "sellers", "geolocation", "category_translation")
-
-
-def duck(root: str):
-    con = duckdb.connect()
-    for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
 
 def _norm(v):
     if v is None:
@@ -33,44 +21,3 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)) if x is not None else "", x if x is not None else 0)
-                 if not isinstance(x, float) else (x is None, "f", round(x, 4)) for x in row)
-
-
-def _close(a, b, tol):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        # both sides round to the same decimals, so a tie may land one unit apart;
-        # the slack covers the binary error of that unit
-        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a))) * (1 + 1e-9)
-    if isinstance(a, tuple):
-        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
-    return a == b
-
-
-def compare(spark_df, con, sql: str, tol: float = 1e-6) -> list[str]:
-    """Return a list of differences (empty when the results agree as multisets)."""
-    cols = spark_df.columns
-    got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
-    res = con.execute(sql)
-    dcols = [d[0] for d in res.description]
-    drows = res.fetchall()
-    problems = []
-    if [c.lower() for c in dcols] != [c.lower() for c in cols]:
-        problems.append(f"columns differ: spark {cols} vs sql {dcols}")
-        return problems
-    want = [tuple(_norm(v) for v in r) for r in drows]
-    if len(got) != len(want):
-        problems.append(f"row count spark {len(got)} vs sql {len(want)}")
-    got.sort(key=_key)
-    want.sort(key=_key)
-    for g, w in zip(got, want):
-        if not all(_close(a, b, tol) for a, b in zip(g, w)):
-            problems.append(f"spark {g}\n  sql {w}")
-            if len(problems) > 5:
-                break
-    return problems
