@@ -1,8 +1,9 @@
 """Removal of lines that repeat, exactly or with small edits, across all documents.
 
-Lines are compared in a normal form: lower case, digits as 0, other marks as spaces. A 128-bit SimHash of
-the form's words is cut into four blocks; two lines whose hashes differ in at most three bits agree in
-one block at least, so only lines with a common block are compared. Their edit similarity decides.
+Lines are compared in a normal form: lower case, digits as 0, other marks as spaces. A 256-bit SimHash of
+the form's pairs of neighbouring words is cut into eight blocks; two lines whose hashes differ in at most
+seven bits agree in one block at least, so only lines with a common block are compared. Their edit
+similarity decides.
 """
 
 from __future__ import annotations
@@ -13,32 +14,64 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.graph import components, link_in_buckets, shared_rows
-from cohortlens.llm.words import mix, range_hashes, word_hashes
+from cohortlens.llm.words import mix, range_hashes, span_hashes, word_spans
 from cohortlens.llm.work import saved
 
 SIMILARITY = 0.8
 #: Lines of fewer words are duplicates only if their normal forms are equal.
 LEAST_WORDS = 5
+#: Blocks of 32 bits in a SimHash, an even number.
+BLOCKS = 8
 #: SimHash bits in which lines may differ and still be compared.
-MOST_BITS = 24
-_DIGIT, _OTHER = re.compile(r"\d"), re.compile(r"[^\w\n]+|_+")
+MOST_BITS = 48
+_BLOCKS = [f"b{i}" for i in range(BLOCKS)]
+#: Characters of text that are put into normal form at a time.
+CHUNK = 1_000_000
+#: The eight bits of every byte value, one in each byte of a 64-bit number.
+_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+
+
+def _plain_characters() -> np.ndarray:
+    """For every code point the one that stands for it: 0 for digits, itself for letters and line feeds, else a space."""
+    every = np.arange(0x110000, dtype=np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
+    plain = re.sub(r"[^\w\n]+|_", lambda found: " " * len(found[0]), re.sub(r"\d", "0", every))
+    return np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+_PLAIN = _plain_characters()
 
 
 def normal_form(text: str) -> str:
     """The text with every line in its normal form; line feeds stay."""
-    return _OTHER.sub(" ", _DIGIT.sub("0", text.lower()))
+    return _PLAIN[np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)].tobytes().decode("utf-32-le")
 
 
 def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Four 32-bit blocks for each range of words that begins at `starts`, none of them empty."""
-    bits = np.unpackbits(np.stack([mix(words), mix(words + np.uint64(1))], axis=1).view(np.uint8), axis=1)
-    sums = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+    """The 32-bit blocks of each range of words that begins at `starts`, none of them empty.
+
+    Every word counts together with the one before it: single words would make all long lines of a
+    language look alike. Eight bits are counted at once, one in each byte of a 64-bit sum, so sums cover 255 words at most
+    before they are added up for the whole range.
+    """
+    before = np.roll(words, 1)
+    before[starts] = 0
+    pairs = mix(before) + words
     sizes = np.diff(np.append(starts, len(words)))
-    return np.packbits(2 * sums > sizes[:, None], axis=1).view(np.uint32)
+    pieces = -(-sizes // 255)
+    first = np.cumsum(pieces) - pieces
+    cuts = np.repeat(starts - 255 * first, pieces) + 255 * np.arange(pieces.sum())
+    sums = np.empty((len(cuts), 4 * BLOCKS), np.uint64)
+    for part in range(BLOCKS // 2):
+        hashes = mix(pairs + np.uint64(part)).view(np.uint8).reshape(-1, 8)
+        for i in range(8):
+            sums[:, 8 * part + i] = np.add.reduceat(_LANES[hashes[:, i]], cuts)
+    counts = np.add.reduceat(sums.view(np.uint8), first, axis=0, dtype=np.int32)
+    return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.uint32)
 
 
 def edit_similarity(a: str, b: str) -> float:
@@ -80,31 +113,35 @@ def are_similar(a: str, b: str) -> bool:
 
 def _line_rows(documents: DataFrame) -> DataFrame:
     """Every line that has a word: doc_id, line, form (hash of the normal form), words, blocks."""
+    names = ["doc_id", "line", "form", "words", *_BLOCKS]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows = _lines(text.as_py() or "")
-                if rows is not None:
-                    out.append((np.full(len(rows[0]), doc_id), *rows))
-            if out:
-                doc_ids, lines, forms, sizes, blocks = (np.concatenate(x) for x in zip(*out, strict=True))
-                columns = [doc_ids, lines.astype(np.int32), forms.view(np.int64), sizes.astype(np.int32), *blocks.astype(np.int64).T]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["doc_id", "line", "form", "words", "b0", "b1", "b2", "b3"])
-
-    return documents.select("doc_id", "text").mapInArrow(split, "doc_id long, line int, form long, words int, b0 long, b1 long, b2 long, b3 long")
-
-
-def _lines(text: str) -> tuple[np.ndarray, ...] | None:
-    lines = normal_form(text).split("\n")
-    sizes = np.array([len(x.split()) for x in lines])
-    numbers = np.flatnonzero(sizes)
-    if not len(numbers):
-        return None
-    words = word_hashes(" ".join(" ".join(lines).split()).encode())
-    starts = (np.cumsum(sizes) - sizes)[numbers]
-    return numbers, range_hashes(words, starts, starts + sizes[numbers]), sizes[numbers], simhashes(words, starts)
+            doc_ids, lengths = batch.column(0).to_numpy(), pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy()
+            chunks = np.cumsum(lengths) // CHUNK
+            cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
+            for low, high in zip(cuts, cuts[1:], strict=False):
+                texts = [text or "" for text in batch.column(1)[low:high].to_pylist()]
+                owners, lines, forms, sizes, blocks = _lines(texts)
+                columns = [doc_ids[low:high][owners], lines.astype(np.int32), forms.view(np.int64), sizes.astype(np.int32), *blocks.view(np.int32).T]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=names)
+
+    return documents.select("doc_id", "text").mapInArrow(split, ", ".join(["doc_id long, line int, form long, words int", *(f"{b} int" for b in _BLOCKS)]))
+
+
+def _lines(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """For every line with a word: the position of its text, its number there, form, words and blocks."""
+    data = np.frombuffer(normal_form("\n".join(texts)).encode(), np.uint8)
+    starts, ends = word_spans(data)
+    if not len(starts):
+        return (*(np.zeros(0, np.int64) for _ in range(4)), np.zeros((0, BLOCKS), np.uint32))
+    words = span_hashes(data, starts, ends)
+    at = np.searchsorted(np.flatnonzero(data == 10), starts)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    sizes = np.diff(np.append(first, len(words)))
+    before = np.cumsum([0, *(text.count("\n") + 1 for text in texts)])
+    owners = np.searchsorted(before, at[first], side="right") - 1
+    return owners, at[first] - before[owners], range_hashes(words, first, first + sizes), sizes, simhashes(words, first)
 
 
 def _similar(forms: DataFrame):
@@ -147,16 +184,16 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = saved(_line_rows(documents), "lines")
     place = F.struct("doc_id", "line")
-    forms = saved(lines.groupBy("form").agg(F.min(place).alias("place"), F.first("words").alias("words"), *(F.first(f"b{i}").alias(f"b{i}") for i in range(4))), "forms")
+    forms = saved(lines.groupBy("form").agg(F.min(place).alias("place"), F.first("words").alias("words"), *(F.first(b).alias(b) for b in _BLOCKS)), "forms")
     long = forms.where(F.col("words") >= LEAST_WORDS)
-    buckets = long.select(F.explode(F.array(*(F.xxhash64(F.lit(i), f"b{i}") for i in range(4)))).alias("bucket"), F.col("form").alias("id"))
-    items = long.select(F.col("form").alias("id"), F.struct("words", "b0", "b1", "b2", "b3").alias("sketch"))
+    buckets = long.select(F.explode(F.array(*(F.xxhash64(F.lit(b), b) for b in _BLOCKS))).alias("bucket"), F.col("form").alias("id"))
+    items = long.select(F.col("form").alias("id"), F.struct("words", *_BLOCKS).alias("sketch"))
     shared = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
     compared = buckets.join(shared, "bucket", "left_semi").select(F.col("id").alias("form")).distinct()
     texts = saved(_forms(documents, forms.join(compared, "form").select("form", "place.doc_id", "place.line")), "line-texts")
 
     def plausible(a: Column, b: Column) -> Column:
-        differing = sum((F.bit_count(a[f"b{i}"].bitwiseXOR(b[f"b{i}"])) for i in range(1, 4)), F.bit_count(a["b0"].bitwiseXOR(b["b0"])))
+        differing = sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in _BLOCKS), F.lit(0))
         return (differing <= MOST_BITS) & (F.least(a["words"], b["words"]) * 2 >= F.greatest(a["words"], b["words"]))
 
     links = link_in_buckets(shared_rows(buckets, items), plausible, _similar(texts))

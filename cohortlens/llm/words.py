@@ -52,13 +52,17 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of every span."""
+    return range_hashes(_BYTE[data], starts, ends)
+
+
 def word_hashes(text: bytes | None, fold_case: bool = False) -> np.ndarray:
     """One hash per word, in text order; fold_case lower-cases A to Z first."""
     data = np.frombuffer(text or b"", np.uint8)
     if fold_case:
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-    starts, ends = word_spans(data)
-    return range_hashes(_BYTE[data], starts, ends)
+    return span_hashes(data, *word_spans(data))
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

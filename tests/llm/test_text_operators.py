@@ -193,14 +193,14 @@ def test_fingerprints(documents, nothing):
 
 
 def test_lines(spark, nothing):
-    # Invented lines; the second document edits one word of the first's long line, and the hashes differ in 3 bits at most.
-    line = _text(120)
+    # Invented lines; the second document edits one word of the first's long line, and the hashes differ in 7 bits at most.
+    line = _text(400)
 
     def bits(text: str) -> np.ndarray:
         return np.unpackbits(line_dedup.simhashes(word_hashes(text.encode()), np.array([0])).view(np.uint8))
 
-    edits = (" ".join(w if i != at else "edited" for i, w in enumerate(line.split())) for at in range(120))
-    edited = next(e for e in edits if (bits(e) != bits(line)).sum() <= 3)
+    edits = (" ".join(w if i != at else "edited" for i, w in enumerate(line.split())) for at in range(400))
+    edited = next(e for e in edits if (bits(e) != bits(line)).sum() <= 7)
     rows = [(1, f"{line}\nshort one\n--"), (2, f"{edited}\nOwn text of the second."), (3, "Short   ONE!\n--\nlast"), (4, None), (5, "")]
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     kept = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in found}
