@@ -188,15 +188,15 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     long = forms.where(F.col("words") >= LEAST_WORDS)
     buckets = long.select(F.explode(F.array(*(F.xxhash64(F.lit(b), b) for b in _BLOCKS))).alias("bucket"), F.col("form").alias("id"))
     items = long.select(F.col("form").alias("id"), F.struct("words", *_BLOCKS).alias("sketch"))
-    shared = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
-    compared = buckets.join(shared, "bucket", "left_semi").select(F.col("id").alias("form")).distinct()
+    rows = saved(shared_rows(buckets, items), "rows")
+    compared = rows.select(F.col("id").alias("form")).distinct()
     texts = saved(_forms(documents, forms.join(compared, "form").select("form", "place.doc_id", "place.line")), "line-texts")
 
     def plausible(a: Column, b: Column) -> Column:
         differing = sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in _BLOCKS), F.lit(0))
         return (differing <= MOST_BITS) & (F.least(a["words"], b["words"]) * 2 >= F.greatest(a["words"], b["words"]))
 
-    links = link_in_buckets(shared_rows(buckets, items), plausible, _similar(texts))
+    links = link_in_buckets(rows, plausible, _similar(texts))
     group = F.col("form")
     if links is not None:
         forms = forms.join(components(links).withColumnRenamed("id", "form"), "form", "left")
