@@ -127,16 +127,17 @@ def customer_category_diversity(t: SourceTables) -> DataFrame:
     )
 
 
-def category_diversity_approx(t: SourceTables, rsd: float = 0.01) -> DataFrame:
-    """Like :func:`customer_category_diversity` with a HyperLogLog++ distinct count.
+def category_diversity_approx(t: SourceTables, log2_size: int = 14) -> DataFrame:
+    """Like :func:`customer_category_diversity` with a HyperLogLog distinct count.
 
-    The sketch has a fixed size per person, so very long histories never hold a
-    set of values in memory. Counts of 0 and 1 are exact.
+    A sketch starts as a short list and grows to a fixed size at most, so few
+    categories cost little and very long histories never hold a set of values.
+    Counts of 0 and 1 are exact.
     """
     return (
         _valid_matched_items(t, ["product_category_name"])
         .groupBy(UID).agg(
-            F.approx_count_distinct("product_category_name", rsd).alias("DifferentCategories"))
+            F.hll_sketch_estimate(F.hll_sketch_agg("product_category_name", log2_size)).alias("DifferentCategories"))
     )
 
 

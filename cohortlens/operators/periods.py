@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.functions.status import is_valid_order
 from cohortlens.operators.customers import (
     customer_extract, customer_extract_from_facts, payment_aggregate, payment_extract,
     payments_by_person,
@@ -90,6 +91,66 @@ def tag_periods(df: DataFrame, calendar: DataFrame,
         "label", "period_start", "period_end")
 
 
+def tag_slices(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders purchased within the calendar, each with the start of its one ``slice``.
+
+    Slices lie between neighbouring starts and ends of periods. No period begins
+    or ends inside one, so rows can be totalled by slice first and the few
+    totals tagged with their periods afterwards.
+    """
+    bounds = checked_calendar(calendar).select(F.explode(F.array("period_start", "period_end")).alias("slice")).distinct()
+    slices = bounds.withColumn("next_slice", F.lead("slice").over(Window.orderBy("slice")))
+    ts = F.col("order_purchase_timestamp")
+    return orders.join(slices, (ts >= F.col("slice")) & (ts < F.col("next_slice"))).drop("next_slice")
+
+
+def payment_mix(t: SourceTables, calendar: DataFrame | None = None) -> DataFrame:
+    """Per period and payment type: orders paid that way, value paid, and both as a percentage.
+
+    Orders of any status count. An order paid in several ways counts under each
+    type, so the order percentages of a period can add up to more than 100.
+    """
+    calendar = expanding_calendar(t.spark) if calendar is None else calendar
+    orders = tag_slices(t.orders.select("order_id", "order_purchase_timestamp"), calendar)
+    paid = t.payments.groupBy("order_id", "payment_type").agg(F.sum("payment_value").alias("value"))
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_type")) == 1
+    by_slice = (
+        paid.withColumn("first", first).join(orders, "order_id")
+        .groupBy("slice", "payment_type")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if("first").alias("new_orders"), F.sum("value").alias("value"))
+    )
+    by_type = tag_periods(by_slice, calendar, "slice").groupBy("period", "payment_type").agg(
+        F.sum("orders").alias("orders"), F.sum("new_orders").alias("new_orders"),
+        F.sum("value").cast("decimal(28,2)").alias("value_paid"))
+    period = Window.partitionBy("period")
+    all_value = F.sum("value_paid").over(period).cast("double")
+    return by_type.select(
+        "period", "payment_type", "orders",
+        (100 * F.col("orders") / F.sum("new_orders").over(period)).alias("orders_pct"),
+        "value_paid",
+        F.when(all_value != 0, 100 * F.col("value_paid").cast("double") / all_value).alias("value_pct"))
+
+
+def repeat_purchase_rate(t: SourceTables, calendar: DataFrame | None = None) -> DataFrame:
+    """Per period: persons with a valid order, those with several, and their share.
+
+    Each person's orders are counted by slice of the calendar before periods
+    multiply them; the counts per period then need no further shuffle by person.
+    """
+    calendar = expanding_calendar(t.spark) if calendar is None else calendar
+    valid = t.orders.where(is_valid_order(F.col("order_status")))
+    orders = tag_slices(valid.select("customer_id", "order_purchase_timestamp"), calendar)
+    counts = orders.join(t.customers.select("customer_id", "customer_unique_id"), "customer_id").groupBy(
+        "customer_unique_id", "slice").agg(F.count(F.lit(1)).alias("orders"))
+    persons = counts.groupBy("customer_unique_id").agg(F.collect_list(F.struct("slice", "orders")).alias("slices"))
+    return (
+        tag_periods(persons.select("customer_unique_id", F.inline("slices")), calendar, "slice")
+        .groupBy("period", "customer_unique_id").agg(F.sum("orders").alias("orders"))
+        .groupBy("period").agg(F.count(F.lit(1)).alias("persons"), F.count_if(F.col("orders") > 1).alias("repeat_persons"))
+        .withColumn("repeat_share", F.col("repeat_persons") / F.col("persons"))
+    )
+
+
 def _period_orders(t: SourceTables, start, end) -> SourceTables:
     ts = F.col("order_purchase_timestamp")
     orders = t.orders.where((ts >= F.lit(_ts(start))) & (ts < F.lit(_ts(end))))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import fractional_days, minus_days, months_back_midnight
-from cohortlens.functions.status import CANCELLED, DELIVERED, is_status, not_in_statuses
+from cohortlens.functions.status import CANCELLED, DELIVERED, is_status, is_valid_order, not_in_statuses
 
 
 def anchor_of(orders: DataFrame) -> Column:
@@ -20,8 +20,10 @@ def anchor_of(orders: DataFrame) -> Column:
     return orders.agg(F.max("order_purchase_timestamp")).scalar()
 
 
-def cutoff_of(orders: DataFrame, months: int) -> Column:
-    """Midnight ``months`` before the anchor, as a scalar subquery column."""
+def cutoff_of(orders: DataFrame, months: int, anchor: Column | None = None) -> Column:
+    """Midnight ``months`` before the anchor; a scalar subquery column unless the anchor is given."""
+    if anchor is not None:
+        return months_back_midnight(anchor, months)
     return orders.agg(months_back_midnight(F.max("order_purchase_timestamp"), months)).scalar()
 
 
@@ -34,12 +36,13 @@ def lookback_window(orders: DataFrame, months: int = 3) -> DataFrame:
     )
 
 
-def late_deliveries(orders: DataFrame, months: int = 3, min_delay: float = 3.0) -> DataFrame:
+def late_deliveries(orders: DataFrame, months: int = 3, min_delay: float = 3.0,
+                    anchor: Column | None = None) -> DataFrame:
     """Recent orders, not cancelled, delivered ``min_delay`` days or more after the estimate.
 
     Recent means approved on or after the cutoff ``months`` before the anchor.
     """
-    cutoff = cutoff_of(orders, months)
+    cutoff = cutoff_of(orders, months, anchor)
     delay = fractional_days(F.col("order_estimated_delivery_date"),
                             F.col("order_delivered_customer_date"))
     return (
@@ -78,13 +81,13 @@ def high_revenue_sellers(sellers: DataFrame, items: DataFrame, orders: DataFrame
 
 
 def new_active_sellers(orders: DataFrame, items: DataFrame, max_age_days: float = 90,
-                       threshold: int = 30) -> DataFrame:
+                       threshold: int = 30, anchor: Column | None = None) -> DataFrame:
     """Sellers whose first approved sale is recent and who sold over ``threshold`` delivered items.
 
     First sale is the earliest approval among the seller's orders of any status;
     recent means on or after the anchor minus ``max_age_days`` exact days.
     """
-    anchor = anchor_of(orders)
+    anchor = anchor_of(orders) if anchor is None else anchor
     joined = items.join(
         orders.select("order_id", "order_approved_at", "order_status"), "order_id")
     delivered = is_status(F.col("order_status"), DELIVERED)
@@ -100,15 +103,16 @@ def new_active_sellers(orders: DataFrame, items: DataFrame, max_age_days: float
 
 
 def worst_rated_zips(customers: DataFrame, orders: DataFrame, reviews: DataFrame,
-                     months: int = 12, threshold: int = 30, k: int = 5) -> DataFrame:
+                     months: int = 12, threshold: int = 30, k: int = 5,
+                     anchor: Column | None = None) -> DataFrame:
     """The ``k`` zip prefixes with the lowest mean review score over recent orders.
 
     Each review row counts (an order reviewed twice counts twice). Only zips with
     more than ``threshold`` review rows qualify; ties go to more rows, then to the
     smaller zip text. The top-k is a bounded sort (``TakeOrderedAndProject``).
     """
-    anchor = anchor_of(orders)
-    cutoff = cutoff_of(orders, months)
+    anchor = anchor_of(orders) if anchor is None else anchor
+    cutoff = cutoff_of(orders, months, anchor)
     recent = orders.where(
         not_in_statuses(F.col("order_status"), [CANCELLED])
         & (F.col("order_approved_at") >= cutoff)
@@ -172,3 +176,21 @@ def seller_late_delivery_rate(items: DataFrame, orders: DataFrame,
                 (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"),
                 "mean_delay_days")
     )
+
+
+def state_delivery_times(customers: DataFrame, orders: DataFrame, min_delay: float = 3.0) -> DataFrame:
+    """Per customer state: delivered orders, mean delivery time and delay in days, and late orders.
+
+    Late means delivered ``min_delay`` days or more after the estimate; early
+    deliveries lower the mean delay.
+    """
+    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    arrived = orders.where(
+        is_valid_order(F.col("order_status")) & delivered.isNotNull() & estimated.isNotNull()
+    ).select("customer_id", fractional_days(F.col("order_purchase_timestamp"), delivered).alias("days"),
+             fractional_days(estimated, delivered).alias("delay"))
+    return arrived.join(customers.select("customer_id", "customer_state"), "customer_id").groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("days").alias("ActualDeliveryTime"),
+        F.avg("delay").alias("DeliveryDelay"),
+        F.count_if(F.col("delay") >= float(min_delay)).alias("late_orders"))

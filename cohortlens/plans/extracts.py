@@ -174,3 +174,13 @@ def customer_churn_flags(spark: SparkSession, root: str) -> DataFrame:
     """Baseline customers of the default calendar flagged, per later period, as churned or back."""
     t = tables(spark, root)
     return churn_flags(t.orders, t.customers, P.expanding_calendar(spark))
+
+
+def payment_mix_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Share of orders and of value paid by each payment type in each period of the default calendar."""
+    return for_report(P.payment_mix(tables(spark, root)))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of persons with more than one valid order in each period of the default calendar."""
+    return for_report(P.repeat_purchase_rate(tables(spark, root)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import reports as R
@@ -12,13 +12,13 @@ from cohortlens.sources.store import save_table
 REPORTS = ("late_deliveries", "high_revenue_sellers", "new_active_sellers", "worst_rated_zips")
 
 
-def _build(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _build(spark: SparkSession, root: str, anchor: Column | None = None) -> dict[str, DataFrame]:
     t = tables(spark, root)
     return {
-        "late_deliveries": R.late_deliveries(t.orders),
+        "late_deliveries": R.late_deliveries(t.orders, anchor=anchor),
         "high_revenue_sellers": R.high_revenue_sellers(t.sellers, t.items, t.orders),
-        "new_active_sellers": R.new_active_sellers(t.orders, t.items),
-        "worst_rated_zips": R.worst_rated_zips(t.customers, t.orders, t.reviews),
+        "new_active_sellers": R.new_active_sellers(t.orders, t.items, anchor=anchor),
+        "worst_rated_zips": R.worst_rated_zips(t.customers, t.orders, t.reviews, anchor=anchor),
     }
 
 
@@ -56,7 +56,8 @@ def operational_reports(spark: SparkSession, root: str) -> DataFrame:
     """
     base = out_dir(spark, root, "operational_reports")
     counts = None
-    for name, df in _build(spark, root).items():
+    anchor = R.lookback_window(tables(spark, root).orders).first()["anchor"]
+    for name, df in _build(spark, root, F.lit(anchor).cast("timestamp_ntz")).items():
         written = save_table(df, f"{base}/{name}")
         c = written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), F.col("row_count").cast("long"))
@@ -68,3 +69,9 @@ def seller_late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per seller, delivered orders, late ones, their share and the mean delay in days."""
     t = tables(spark, root)
     return for_report(R.seller_late_delivery_rate(t.items, t.orders))
+
+
+def state_delivery_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer state, delivered orders, mean delivery time and delay, and late orders."""
+    t = tables(spark, root)
+    return for_report(R.state_delivery_times(t.customers, t.orders))

@@ -19,8 +19,8 @@ def load_with_quarantine(spark: SparkSession, root: str, out_dir: str,
     A row is quarantined when its table's key (first column) is null; dirty text,
     repeated rows and odd statuses pass unchanged. Clean rows go to
     ``out_dir/clean/<table>``, the rest to ``out_dir/quarantine/<table>``.
-    Returns per table the rows read, kept and quarantined, counted from the
-    written tables.
+    Returns per table the rows of the input, and those kept and quarantined as
+    counted from the written tables, so that a lost row shows.
     """
     rows = []
     for name in tables:
@@ -34,7 +34,7 @@ def load_with_quarantine(spark: SparkSession, root: str, out_dir: str,
             flags.agg(F.coalesce(F.sum("k"), F.lit(0)).alias("k"),
                       F.coalesce(F.sum("q"), F.lit(0)).alias("q"))
             .select(F.lit(name).alias("table_name"),
-                    (F.col("k") + F.col("q")).cast("long").alias("rows_read"),
+                    df.agg(F.count(F.lit(1))).scalar().alias("rows_read"),
                     F.col("k").cast("long").alias("rows_kept"),
                     F.col("q").cast("long").alias("rows_quarantined")))
     out = rows[0]

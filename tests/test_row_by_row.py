@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from decimal import Decimal
 from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
 
-from cohortlens.operators import customers, reports
+from cohortlens.operators import customers, periods, reports
 from cohortlens.sources.tables import load_tables
 from tests.conftest import sf
 
@@ -142,3 +143,54 @@ def test_customer_extract(rows, tables):
         scores = [r["review_score"] for r in reviews[person] if r["review_score"] is not None]
         assert row.AverageReviewScore == (pytest.approx(mean(scores)) if scores else None)
         assert row.NumberOfComments == (sum(r["review_comment_message"] is not None for r in reviews[person]) if reviews[person] else None)
+
+
+def test_payment_mix(tables, rows):
+    found = {(r.period, r.payment_type): r for r in periods.payment_mix(tables).collect()}
+    ends = periods.half_month_ends(periods.DEFAULT_END, periods.DEFAULT_PERIODS)
+    start, keys = dt.datetime.fromisoformat(periods.DEFAULT_START), set()
+    for period, end in enumerate(ends):
+        paid = [p for p in rows.order_payments
+                if p["order_id"] in rows.order and start <= rows.order[p["order_id"]]["order_purchase_timestamp"] < end]
+        everyone, total = {p["order_id"] for p in paid}, sum(p["payment_value"] for p in paid)
+        for kind in {p["payment_type"] for p in paid}:
+            mine = [p for p in paid if p["payment_type"] == kind]
+            row, value = found[period, kind], sum(p["payment_value"] for p in mine)
+            keys.add((period, kind))
+            assert (row.orders, row.value_paid) == (len({p["order_id"] for p in mine}), value)
+            assert row.orders_pct == pytest.approx(100 * row.orders / len(everyone))
+            assert row.value_pct == pytest.approx(float(100 * value / total))
+    assert keys == set(found)
+
+
+def test_repeat_purchase_rate(tables, rows):
+    found = {r.period: (r.persons, r.repeat_persons, r.repeat_share) for r in periods.repeat_purchase_rate(tables).collect()}
+    start, expected = dt.datetime.fromisoformat(periods.DEFAULT_START), {}
+    for period, end in enumerate(periods.half_month_ends(periods.DEFAULT_END, periods.DEFAULT_PERIODS)):
+        counts = Counter(rows.customer[o["customer_id"]]["customer_unique_id"] for o in rows.shop_orders
+                         if o["customer_id"] in rows.customer and rows.valid(o["order_id"]) and start <= o["order_purchase_timestamp"] < end)
+        repeated = sum(n > 1 for n in counts.values())
+        expected[period] = (len(counts), repeated, repeated / len(counts))
+    assert found == expected
+
+
+def test_state_delivery_times(tables, rows):
+    times = defaultdict(list)
+    for o in rows.shop_orders:
+        arrived, due = o["order_delivered_customer_date"], o["order_estimated_delivery_date"]
+        if o["customer_id"] in rows.customer and rows.valid(o["order_id"]) and arrived and due:
+            state = rows.customer[o["customer_id"]]["customer_state"]
+            times[state].append(((arrived - o["order_purchase_timestamp"]) / DAY, (arrived - due) / DAY))
+    found = reports.state_delivery_times(tables.customers, tables.orders).collect()
+    assert {r.customer_state for r in found} == set(times)
+    for r in found:
+        days, delays = zip(*times[r.customer_state], strict=True)
+        assert (r.orders, r.late_orders) == (len(days), sum(d >= 3 for d in delays))
+        assert (r.ActualDeliveryTime, r.DeliveryDelay) == pytest.approx((mean(days), mean(delays)))
+
+
+def test_approximate_category_diversity(tables):
+    exact = {r[0]: r.DifferentCategories for r in customers.customer_category_diversity(tables).collect()}
+    found = {r[0]: r.DifferentCategories for r in customers.category_diversity_approx(tables).collect()}
+    assert exact.keys() == found.keys()
+    assert all(abs(found[k] - n) <= math.ceil(0.05 * n) and (n > 1 or found[k] == n) for k, n in exact.items())
