@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.graph import components, link_in_buckets, shared_rows
+from cohortlens.llm.graph import group_in_buckets, shared_rows
 from cohortlens.llm.words import mix, range_hashes, span_hashes, word_spans
 from cohortlens.llm.work import saved
 
@@ -196,10 +196,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         differing = sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in _BLOCKS), F.lit(0))
         return (differing <= MOST_BITS) & (F.least(a["words"], b["words"]) * 2 >= F.greatest(a["words"], b["words"]))
 
-    links = link_in_buckets(rows, plausible, _similar(texts))
+    found = group_in_buckets(rows, plausible, _similar(texts))
     group = F.col("form")
-    if links is not None:
-        forms = forms.join(components(links).withColumnRenamed("id", "form"), "form", "left")
+    if found is not None:
+        forms = forms.join(found.withColumnRenamed("id", "form"), "form", "left")
         group = F.coalesce("component", "form")
     groups = forms.select("form", "place", group.alias("line_group"))
     first = groups.groupBy("line_group").agg(F.min("place").alias("first_place"))

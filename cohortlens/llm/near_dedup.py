@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.graph import components, link_in_buckets, shared_rows, unsettled
+from cohortlens.llm.graph import components, group_in_buckets, shared_rows, unsettled
 from cohortlens.llm.words import mix, range_hashes, shingles, word_hashes
 from cohortlens.llm.work import saved
 
@@ -107,8 +107,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return joined.mapInArrow(compare, "a long, b long, common long, linked boolean, rest array<long>")
 
 
-def _links(classes: DataFrame, buckets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """Links between classes of equal sets that connect all similar ones: a, b.
+def _components(classes: DataFrame, buckets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """Components of similar classes of equal sets: id, component; None if no classes are similar.
 
     First every bucket's items are compared with its centre. Sets s and m that share nothing outside the
     centre c have at most min(|s & c|, |m & c|) shingles in common, which settles nearly all other pairs of a
@@ -123,7 +123,8 @@ def _links(classes: DataFrame, buckets: DataFrame, texts: DataFrame, words: int,
     pairs = rows.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     compared = saved(_compared(pairs, texts, words, percent), "compared-sets")
     links = compared.where("linked").select("a", "b")
-    rows = unsettled(rows, None if links.isEmpty() else links)
+    groups = None if links.isEmpty() else components(links)
+    rows = unsettled(rows, groups)
     seen = compared.select(F.col("a").alias("id"), F.col("b").alias("centre"), "common", "rest")
     bounded = rows.join(seen.drop("rest"), ["id", "centre"]).withColumn("sketch", F.col("sketch").withField("common", F.col("common")))
     outside = seen.join(rows.select("id", "centre").distinct(), ["id", "centre"]).select("id", F.explode("rest").alias("shingle"), "centre")
@@ -138,7 +139,7 @@ def _links(classes: DataFrame, buckets: DataFrame, texts: DataFrame, words: int,
         return _compared(pairs, texts, words, percent).where("linked").select("a", "b")
 
     rows = bounded.select("bucket", "id", "weight", "sketch").union(shared_rows(outside, items))
-    return link_in_buckets(rows, plausible, confirm, None if links.isEmpty() else links)
+    return group_in_buckets(rows, plausible, confirm, groups)
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -155,11 +156,11 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     shared = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
     compared = buckets.join(shared, "bucket", "left_semi").select(F.col("id").alias("doc_id")).distinct()
     texts = saved(documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(compared, "doc_id", "left_semi"), "compared")
-    links = _links(classes, buckets, texts, words, percent)
+    groups = _components(classes, buckets, texts, words, percent)
     found = sketches.join(classes.select("set_high", "set_low", "class_id"), ["set_high", "set_low"], "left")
-    if links is None:
+    if groups is None:
         found = found.withColumn("component", F.lit(None).cast("long"))
     else:
-        found = found.join(components(links).withColumnRenamed("id", "class_id"), "class_id", "left")
+        found = found.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
     group = F.coalesce("component", "class_id", "doc_id")
     return found.select("doc_id", "n_shingles", group.alias("component_id"), (F.col("doc_id") == group).alias("kept"))

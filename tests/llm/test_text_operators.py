@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import (
     exact_dedup,
     fingerprints,
+    graph,
     html_extraction,
     language_id,
     line_dedup,
@@ -139,6 +140,17 @@ def test_near_duplicates(spark, documents, nothing, words):
         assert near_dedup.near_duplicate_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("chunk", [7, 1_000_000])
+def test_components(spark, chunk):
+    # A long chain in random order, a star, a ring, repeated links and a link of an item with itself.
+    chain = _random.sample(range(100, 200), 60)
+    links = [*zip(chain, chain[1:], strict=False), *((50, i) for i in range(51, 80)), (1, 2), (2, 3), (3, 1), (3, 1), (9, 9)]
+    _random.shuffle(links)
+    found = graph.components(spark.createDataFrame(links, "a long, b long").repartition(5), chunk).collect()
+    expected = {i: min(chain) for i in chain} | {i: 50 for i in range(51, 80)} | {2: 1, 3: 1}
+    assert sorted(found) == sorted((i, c) for i, c in expected.items() if i != c)
+
+
 def test_packing_keeps_every_token_once(documents, nothing):
     from tokenizers import Tokenizer
 
