@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.session import checkpoint_dir
-
 BUCKET = "bucket"
 
 
@@ -71,6 +69,9 @@ def with_bucket(df: DataFrame, col: str, buckets: int) -> DataFrame:
 
 def save_bucketed(df: DataFrame, path: str, bucket_col: str, buckets: int) -> DataFrame:
     """Save a table partitioned by a hash bucket of ``bucket_col``, ready for upserts."""
+    if path_exists(spark := df.sparkSession, _next_buckets(path)):
+        # What a stopped upsert had ready belongs to the table that is replaced here.
+        save_table(spark.read.parquet(_next_buckets(path)).limit(0), _next_buckets(path))
     return save_table(with_bucket(df, bucket_col, buckets), path, [BUCKET]).drop(BUCKET)
 
 
@@ -99,18 +100,29 @@ def touched_buckets(df: DataFrame, bucket_col: str, buckets: int) -> list[int]:
                   .select(BUCKET).distinct().collect())
 
 
+def _next_buckets(path: str) -> str:
+    """Where an upsert keeps the new buckets of the table at ``path`` until they are in place."""
+    return f"{path}_next"
+
+
+def _put_in_place(spark: SparkSession, path: str, schema) -> None:
+    """Write the waiting buckets over those of the table; repeating it changes nothing."""
+    waiting = spark.read.schema(schema).parquet(_next_buckets(path))
+    overwrite_partitions(waiting, path, [BUCKET])
+    save_table(waiting.limit(0), _next_buckets(path))
+
+
 def upsert(spark: SparkSession, path: str, changed: DataFrame, key: str, buckets: int,
            bucket_col: str | None = None, deleted: DataFrame | None = None) -> DataFrame:
     """Replace or insert the rows of ``changed`` by ``key`` in a bucketed table.
 
     Rows are placed by a hash bucket of ``bucket_col`` (``key`` by default).
     Only buckets touched by ``changed`` or by ``deleted`` (rows with ``key`` and
-    ``bucket_col`` to remove) are read and rewritten. The new bucket content is
-    checkpointed to the shared checkpoint folder before the write, so the write
-    never reads the files it replaces. Running the same upsert again gives the
-    same table, which makes a restart after a failure safe.
+    ``bucket_col`` to remove) are read and rewritten. The new buckets are saved
+    whole beside the table before they replace the old ones. If a run stops
+    while it replaces them, the next upsert first puts them in place, so no
+    bucket is lost. Running the same upsert again gives the same table.
     """
-    checkpoint_dir(spark)
     bucket_col = bucket_col or key
     cols = [key] if bucket_col == key else [key, bucket_col]
     gone = changed.select(*cols)
@@ -118,11 +130,13 @@ def upsert(spark: SparkSession, path: str, changed: DataFrame, key: str, buckets
         gone = gone.unionByName(deleted.select(*cols))
     changed_b = with_bucket(changed, bucket_col, buckets)
     touched = touched_buckets(gone, bucket_col, buckets)
+    if table_complete(spark, _next_buckets(path)):
+        _put_in_place(spark, path, changed_b.schema)
     if touched:
         old = read_buckets(spark, path, touched, schema=changed_b.schema)
         new = (old.join(gone.select(key).distinct(), key, "left_anti")
                .unionByName(changed_b.select(*old.columns))
-               .unionByName(_markers(old, touched))
-               .checkpoint(eager=True))
-        overwrite_partitions(new, path, [BUCKET])
+               .unionByName(_markers(old, touched)))
+        save_table(new, _next_buckets(path))
+        _put_in_place(spark, path, changed_b.schema)
     return read_buckets(spark, path, schema=changed_b.schema).drop(BUCKET)

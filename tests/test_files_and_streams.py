@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import customers as C
 from cohortlens.operators import reports as R
+from cohortlens.sources import store
 from cohortlens.sources.extract_files import list_csv_files, read_period_extracts
 from cohortlens.sources.store import save_bucketed, upsert
 from cohortlens.sources.tables import load_tables
@@ -83,3 +84,25 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark, scratch):
     got = dict((r[0], r[1]) for r in out.collect())
     assert len(got) == 11 and out.count() == 11
     assert got[3] == "new" and got[42] == "ins" and got[4] == "v4"
+
+
+def test_upsert_stopped_while_it_replaces_buckets_loses_nothing(spark, scratch, monkeypatch):
+    base = spark.createDataFrame([(i, f"v{i}") for i in range(10)], "k long, v string")
+    path = f"{scratch}/t"
+    save_bucketed(base, path, "k", 2)
+    replace = store.overwrite_partitions
+
+    def stop_halfway(df, path, partition_by):
+        # The old buckets are gone and the new ones are not there yet.
+        replace(store._markers(df, [r[0] for r in df.select(store.BUCKET).distinct().collect()]), path, partition_by)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "overwrite_partitions", stop_halfway)
+        with pytest.raises(RuntimeError):
+            upsert(spark, path, spark.createDataFrame([(3, "new"), (4, "new")], base.schema), "k", 2)
+    out = upsert(spark, path, spark.createDataFrame([(42, "ins")], base.schema), "k", 2)
+    expected = {i: f"v{i}" for i in range(10)} | {3: "new", 4: "new", 42: "ins"}
+    assert sorted(map(tuple, out.collect())) == sorted(expected.items())
+    save_bucketed(base, path, "k", 2)
+    assert upsert(spark, path, base.limit(0), "k", 2).count() == 10
