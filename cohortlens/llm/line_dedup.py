@@ -1,9 +1,10 @@
 """Removal of lines that repeat, exactly or with small edits, across all documents.
 
-Lines are compared in a normal form: lower case, digits as 0, other marks as spaces. A 256-bit SimHash of
-the form's pairs of neighbouring words is cut into eight blocks; two lines whose hashes differ in at most
-seven bits agree in one block at least, so only lines with a common block are compared. Their edit
-similarity decides.
+Lines are compared in a normal form: lower case, digits as 0, other marks as spaces. Edits leave runs of
+characters between them unchanged, so lines are compared if they share a sampled run: of the runs of each
+line, whose length grows with the line's, those with the smallest hash in each of sixteen parts of the hash
+range are its keys. Very short lines allow one edit at most and have a key for every place of it. The edit
+similarity of the lines decides.
 """
 
 from __future__ import annotations
@@ -15,25 +16,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.graph import group_in_buckets, shared_rows
-from cohortlens.llm.words import mix, range_hashes, span_hashes, word_spans
+from cohortlens.llm.words import mix, range_hashes
 from cohortlens.llm.work import saved
 
 SIMILARITY = 0.8
-#: Lines of fewer words are duplicates only if their normal forms are equal.
-LEAST_WORDS = 5
-#: Blocks of 32 bits in a SimHash, an even number.
-BLOCKS = 8
-#: SimHash bits in which lines may differ and still be compared.
-MOST_BITS = 48
-_BLOCKS = [f"b{i}" for i in range(BLOCKS)]
+#: Keys of a line for each length of runs.
+KEYS = 16
+#: Lines of fewer characters than the first number share runs of the second; longer ones share LONGEST_RUN.
+RUNS = [(20, 4), (40, 7), (80, 10)]
+LONGEST_RUN = 12
+#: Similar lines of fewer characters differ by one edit at most.
+ONE_EDIT = 10
+#: Counts of characters by code point, modulo their number.
+_COUNTS = [f"c{i}" for i in range(16)]
 #: Characters of text that are put into normal form at a time.
 CHUNK = 1_000_000
-#: The eight bits of every byte value, one in each byte of a 64-bit number.
-_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
 
 def _plain_characters() -> np.ndarray:
@@ -51,27 +52,40 @@ def normal_form(text: str) -> str:
     return _PLAIN[np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)].tobytes().decode("utf-32-le")
 
 
-def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The 32-bit blocks of each range of words that begins at `starts`, none of them empty.
+def run_lengths(sizes: np.ndarray) -> np.ndarray:
+    """Characters in the runs that lines of these sizes share."""
+    return np.array([*(run for _, run in RUNS), LONGEST_RUN])[np.searchsorted([size for size, _ in RUNS], sizes, side="right")]
 
-    Every word counts together with the one before it: single words would make all long lines of a
-    language look alike. Eight bits are counted at once, one in each byte of a 64-bit sum, so sums cover 255 words at most
-    before they are added up for the whole range.
+
+def line_keys(letters: np.ndarray, starts: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all lines in turn, and how many each has.
+
+    `letters` has one hash for every character but spaces; a line has `counts` of them from `starts`. A line
+    that is similar to a longer one also has keys for the longer one's runs.
     """
-    before = np.roll(words, 1)
-    before[starts] = 0
-    pairs = mix(before) + words
-    sizes = np.diff(np.append(starts, len(words)))
-    pieces = -(-sizes // 255)
-    first = np.cumsum(pieces) - pieces
-    cuts = np.repeat(starts - 255 * first, pieces) + 255 * np.arange(pieces.sum())
-    sums = np.empty((len(cuts), 4 * BLOCKS), np.uint64)
-    for part in range(BLOCKS // 2):
-        hashes = mix(pairs + np.uint64(part)).view(np.uint8).reshape(-1, 8)
-        for i in range(8):
-            sums[:, 8 * part + i] = np.add.reduceat(_LANES[hashes[:, i]], cuts)
-    counts = np.add.reduceat(sums.view(np.uint8), first, axis=0, dtype=np.int32)
-    return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.uint32)
+    partner = np.floor(sizes / SIMILARITY + 1e-6)
+    runs, longer = run_lengths(sizes), run_lengths(partner)
+    times = np.where(partner < ONE_EDIT, 0, 1 + (runs != longer))
+    owners = np.repeat(np.arange(len(sizes)), times)
+    lengths = np.where(np.diff(owners, append=-1) != 0, longer[owners], runs[owners])
+    positions = np.maximum(counts[owners] - lengths + 1, 1)
+    part = np.repeat(np.arange(len(owners)), positions)
+    first = starts[owners][part] + np.arange(len(part)) - np.repeat(np.cumsum(positions) - positions, positions)
+    hashes = range_hashes(letters, first, np.minimum(first + lengths[part], (starts + counts)[owners][part]))
+    none = np.uint64(2**64 - 1)
+    least = np.full(len(owners) * KEYS, none)
+    np.minimum.at(least, part * KEYS + (hashes % np.uint64(KEYS)).astype(np.int64), hashes)
+    found = least != none
+    short = np.flatnonzero(sizes < ONE_EDIT)
+    # What is before and after each place, with the character there and without it.
+    places = 2 * counts[short] + 1
+    at = np.arange(places.sum()) - np.repeat(np.cumsum(places) - places, places)
+    start, end = np.repeat(starts[short], places), np.repeat((starts + counts)[short], places)
+    middle = start + at // 2
+    sides = mix(range_hashes(letters, start, middle)) + range_hashes(letters, middle + at % 2, end)
+    owners = np.concatenate([np.repeat(owners, KEYS)[found], np.repeat(short, places)])
+    order = np.argsort(owners, kind="stable")
+    return np.concatenate([least[found], sides])[order], np.bincount(owners, minlength=len(sizes))
 
 
 def edit_similarity(a: str, b: str) -> float:
@@ -112,8 +126,8 @@ def are_similar(a: str, b: str) -> bool:
 
 
 def _line_rows(documents: DataFrame) -> DataFrame:
-    """Every line that has a word: doc_id, line, form (hash of the normal form), words, blocks."""
-    names = ["doc_id", "line", "form", "words", *_BLOCKS]
+    """Every line that has a word: doc_id, line, form (hash of the normal form), size, counts of characters, keys."""
+    names = ["doc_id", "line", "form", "size", *_COUNTS, "keys"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,26 +136,38 @@ def _line_rows(documents: DataFrame) -> DataFrame:
             cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
             for low, high in zip(cuts, cuts[1:], strict=False):
                 texts = [text or "" for text in batch.column(1)[low:high].to_pylist()]
-                owners, lines, forms, sizes, blocks = _lines(texts)
-                columns = [doc_ids[low:high][owners], lines.astype(np.int32), forms.view(np.int64), sizes.astype(np.int32), *blocks.view(np.int32).T]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=names)
+                owners, lines, forms, sizes, counts, keys, n_keys = _lines(texts)
+                columns = [doc_ids[low:high][owners], lines.astype(np.int32), forms.view(np.int64), sizes.astype(np.int32), *counts.astype(np.int32).T]
+                ends = pa.array(np.append(0, np.cumsum(n_keys)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in columns), pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64)))], names=names)
 
-    return documents.select("doc_id", "text").mapInArrow(split, ", ".join(["doc_id long, line int, form long, words int", *(f"{b} int" for b in _BLOCKS)]))
+    schema = ["doc_id long, line int, form long, size int", *(f"{c} int" for c in _COUNTS), "keys array<long>"]
+    return documents.select("doc_id", "text").mapInArrow(split, ", ".join(schema))
 
 
 def _lines(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """For every line with a word: the position of its text, its number there, form, words and blocks."""
-    data = np.frombuffer(normal_form("\n".join(texts)).encode(), np.uint8)
-    starts, ends = word_spans(data)
+    """For every line with a word: the position of its text, its number there, form, size, counts of characters; all keys, and how many each line has."""
+    data = np.frombuffer(normal_form("\n".join(texts)).encode("utf-32-le"), np.uint32)
+    solid = (data != 32) & (data != 10)
+    edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
+    starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
-        return (*(np.zeros(0, np.int64) for _ in range(4)), np.zeros((0, BLOCKS), np.uint32))
-    words = span_hashes(data, starts, ends)
+        return (*(np.zeros(0, np.int64) for _ in range(4)), np.zeros((0, len(_COUNTS)), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    points = data[solid]
+    letters = mix(points.astype(np.uint64) + np.uint64(1))
+    after = np.cumsum(ends - starts)
+    words = range_hashes(letters, after - (ends - starts), after)
     at = np.searchsorted(np.flatnonzero(data == 10), starts)
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    sizes = np.diff(np.append(first, len(words)))
+    n_words = np.diff(np.append(first, len(words)))
+    begin = (after - (ends - starts))[first]
+    n_letters = np.diff(np.append(begin, len(letters)))
+    sizes = n_letters + n_words - 1
+    classes = np.repeat(np.arange(len(first)) * len(_COUNTS), n_letters) + points % len(_COUNTS)
+    counts = np.bincount(classes, minlength=len(first) * len(_COUNTS)).reshape(-1, len(_COUNTS))
     before = np.cumsum([0, *(text.count("\n") + 1 for text in texts)])
     owners = np.searchsorted(before, at[first], side="right") - 1
-    return owners, at[first] - before[owners], range_hashes(words, first, first + sizes), sizes, simhashes(words, first)
+    return owners, at[first] - before[owners], range_hashes(words, first, first + n_words), sizes, counts, *line_keys(letters, begin, n_letters, sizes)
 
 
 def _similar(forms: DataFrame):
@@ -184,17 +210,21 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = saved(_line_rows(documents), "lines")
     place = F.struct("doc_id", "line")
-    forms = saved(lines.groupBy("form").agg(F.min(place).alias("place"), F.first("words").alias("words"), *(F.first(b).alias(b) for b in _BLOCKS)), "forms")
-    long = forms.where(F.col("words") >= LEAST_WORDS)
-    buckets = long.select(F.explode(F.array(*(F.xxhash64(F.lit(b), b) for b in _BLOCKS))).alias("bucket"), F.col("form").alias("id"))
-    items = long.select(F.col("form").alias("id"), F.struct("words", *_BLOCKS).alias("sketch"))
-    rows = saved(shared_rows(buckets, items), "rows")
+    forms = saved(lines.groupBy("form").agg(F.min(place).alias("place")), "forms")
+    firsts = lines.join(forms.select("place.*"), ["doc_id", "line"], "left_semi").withColumnRenamed("form", "id")
+    buckets = firsts.select(F.explode(F.array_distinct("keys")).alias("bucket"), "id")
+    # Most keys belong to one line only; they go before anything else is done with them.
+    shared = buckets.withColumn("size", F.count("id").over(Window.partitionBy("bucket"))).where("size > 1")
+    buckets = saved(shared.select("bucket", "id"), "buckets")
+    rows = saved(shared_rows(buckets, firsts.select("id", F.struct("size", *_COUNTS).alias("sketch"))), "rows")
     compared = rows.select(F.col("id").alias("form")).distinct()
     texts = saved(_forms(documents, forms.join(compared, "form").select("form", "place.doc_id", "place.line")), "line-texts")
 
     def plausible(a: Column, b: Column) -> Column:
-        differing = sum((F.bit_count(a[x].bitwiseXOR(b[x])) for x in _BLOCKS), F.lit(0))
-        return (differing <= MOST_BITS) & (F.least(a["words"], b["words"]) * 2 >= F.greatest(a["words"], b["words"]))
+        # Every edit adds one character at most to those that either line has more of.
+        more, less = (sum((F.greatest(x[c] - y[c], F.lit(0)) for c in _COUNTS), F.lit(0)) for x, y in ((a, b), (b, a)))
+        unmatched = F.greatest(more, less, F.abs(a["size"] - b["size"]))
+        return 1 - unmatched / F.greatest(a["size"], b["size"]) >= SIMILARITY
 
     found = group_in_buckets(rows, plausible, _similar(texts))
     group = F.col("form")

@@ -26,7 +26,6 @@ from cohortlens.llm import (
     toxicity,
     unigram_pieces,
 )
-from cohortlens.llm.words import word_hashes
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 # Invented texts: copies, edited copies, a shared passage, and odd rows.
@@ -205,14 +204,9 @@ def test_fingerprints(documents, nothing):
 
 
 def test_lines(spark, nothing):
-    # Invented lines; the second document edits one word of the first's long line, and the hashes differ in 7 bits at most.
+    # Invented lines; the second document edits one word of the first's long line.
     line = _text(400)
-
-    def bits(text: str) -> np.ndarray:
-        return np.unpackbits(line_dedup.simhashes(word_hashes(text.encode()), np.array([0])).view(np.uint8))
-
-    edits = (" ".join(w if i != at else "edited" for i, w in enumerate(line.split())) for at in range(400))
-    edited = next(e for e in edits if (bits(e) != bits(line)).sum() <= 7)
+    edited = " ".join(w if i != 200 else "edited" for i, w in enumerate(line.split()))
     rows = [(1, f"{line}\nshort one\n--"), (2, f"{edited}\nOwn text of the second."), (3, "Short   ONE!\n--\nlast"), (4, None), (5, "")]
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     kept = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in found}
@@ -220,6 +214,22 @@ def test_lines(spark, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_edited_lines_are_found(spark):
+    # Invented lines of 1 to 40 words, each followed by a copy with random words changed, and short ones with another ending.
+    pairs = [("Subscribe to our newsletter", "Subscribe to our newsletters"), ("Contact us", "Contacts us"), ("Share", "Shade")]
+    while len(pairs) < 300:
+        line = _text(_random.randint(1, 40))
+        words = line.split()
+        for at in _random.sample(range(len(words)), -(-len(words) // _random.randint(4, 20))):
+            words[at] = _random.choice(_words)
+        if line != " ".join(words) and line_dedup.are_similar(line, " ".join(words)):
+            pairs.append((line, " ".join(words)))
+    rows = [(2 * i + j, text) for i, pair in enumerate(pairs) for j, text in enumerate(pair)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id % 2 = 1")
+    assert found.where("doc_id in (1, 3, 5) and n_removed = 1").count() == 3
+    assert found.where("n_removed = 1").count() >= 0.99 * len(pairs)
+
+
 def test_edit_similarity():
     def distance(a: str, b: str) -> int:
         row = list(range(len(b) + 1))
