@@ -1,5 +1,7 @@
 """Document fingerprints that keep every shingle hash below a fixed fraction of the hash range.
 
+A short text may have no hash there; it keeps its smallest one, so only texts without words have none.
+
 Because the threshold is the same for all documents, fingerprints can be merged by union and compared
 by containment even when one document is a thousand times longer than the other. Everything here is
 a Spark expression.
@@ -24,21 +26,29 @@ def sketch(text: Column, words: int = 5, fraction: float = FRACTION) -> Column:
 
     def kept(ids: Column) -> Column:
         grams = F.transform(ids, lambda h, i: F.xxhash64(h, *(F.get(ids, i - F.lit(k)) for k in range(1, words))))
+        return F.transform(F.array(grams), lowest)[0]
+
+    def lowest(grams: Column) -> Column:
         limit = int(-(2**63) + fraction * 2**64)
-        return F.array_sort(F.array_distinct(F.filter(grams, lambda g: g < F.lit(limit).cast("long"))))
+        below = F.filter(grams, lambda g: g < F.lit(limit).cast("long"))
+        # The smallest hash is among those below the limit, if there are any.
+        return F.array_sort(F.array_distinct(F.array_compact(F.concat(below, F.array(F.array_min(grams))))))
 
-    # A one-element transform binds the word hashes to a name, so that they are computed once.
+    # One-element transforms bind the hashes to names, so that they are computed once.
     return F.transform(F.array(hashes), kept)[0]
 
 
 def resemblance(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of two sketches; two empty ones are alike (1), one empty is not (0)."""
+    """Estimated Jaccard similarity of two sketches; two texts without words are alike (1), one is not (0)."""
     common, total = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
     return F.when(total == 0, 1.0).otherwise(common / F.greatest(total - common, F.lit(1)))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second one has; an empty sketch has 0."""
+    """Estimated share of the first text's shingles that the second one has; a text without words has 0.
+
+    A text too short for a hash below the limit is found only in texts with the same smallest hash.
+    """
     return F.coalesce(F.size(F.array_intersect(a, b)) / F.nullif(F.size(a), F.lit(0)), F.lit(0.0))
 
 

@@ -203,6 +203,13 @@ def test_fingerprints(documents, nothing):
     assert fingerprints.with_next(nothing, ["text"], 4).count() == 0
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [(i, w) for i, w in enumerate(sorted(set(_words))[:60])] + [(100, " "), (101, None)]
+    found = {r.doc_id: r.sketch for r in spark.createDataFrame(texts, "doc_id long, text string").select("doc_id", fingerprints.sketch(F.col("text")).alias("sketch")).collect()}
+    assert found.pop(100) == found.pop(101) == []
+    assert all(len(s) == 1 for s in found.values()) and len({s[0] for s in found.values()}) == 60
+
+
 def test_lines(spark, nothing):
     # Invented lines; the second document edits one word of the first's long line.
     line = _text(400)
