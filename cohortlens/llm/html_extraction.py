@@ -3,7 +3,7 @@
 A wrapper is a regular expression over a host's tags and texts without alternatives. It starts as the
 token stream of one page and is aligned with one page after the other: a tag that some pages lack
 becomes optional, tags that come again become a repeated group, and texts that differ become a slot.
-Slots and groups with the running text of the host are the article; the others are its frame.
+The article of a page is its article element, or the part with most of its text, without the frame.
 
 Tags that repeat out of order become one repeated group of optional members, (a? b? ...)+, so each tag
 occurs once among its siblings and a wrapper stays small however many pages it has seen.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
@@ -49,15 +50,15 @@ LINKS = 0.7
 
 
 class Node:
-    """An element of a page: its key (tag and marks), texts and elements in order, and characters in links."""
+    """An element of a page: its key (tag and marks), texts and elements in order, characters in links, and a checksum of all text."""
 
-    __slots__ = ("key", "tag", "items", "links")
+    __slots__ = ("key", "tag", "items", "links", "text")
 
     def __init__(self, tag: str, marks: str) -> None:
         words = sorted({w for m in _MARKS.findall(marks) for w in re.findall(r"[a-z]+", m.lower())}) if marks.strip() else []
         self.tag, self.key = tag, " ".join([tag, *words])
         self.items: list[Node | str] = []
-        self.links = 0
+        self.links = self.text = 0
 
 
 def parse(html: str) -> Node:
@@ -101,19 +102,27 @@ def parse(html: str) -> Node:
                 if tag not in _EMPTY:
                     stack.append(node)
     flush()
+    _sum_up(root)
     return root
 
 
-def wrapper_of(node: Node) -> dict:
-    """The wrapper of a single element: every text a constant, every repetition folded."""
-    found = {"key": node.key, "optional": False, "repeated": False, "group": False, "text": None, "slot": False, "chars": 0, "links": node.links, "parts": []}
+def _sum_up(node: Node) -> int:
+    for item in node.items:
+        data = item.encode("utf-8", "replace") if isinstance(item, str) else _sum_up(item).to_bytes(4, "big")
+        node.text = zlib.crc32(data, node.text)
+    return node.text
+
+
+def wrapper_of(node: Node, page: int | None = None) -> dict:
+    """The wrapper of a single element of a page, given by its checksum: every text a constant, every repetition folded."""
+    page = node.text if page is None else page
+    found = {"key": node.key, "optional": False, "repeated": False, "group": False, "text": node.text, "slot": False, "page": page, "several": False}
+    found |= {"chars": 0, "links": node.links, "parts": []}
     for item in node.items:
         if isinstance(item, str):
             found["chars"] += len(item)
-            found["slot"] |= found["text"] not in (None, item)
-            found["text"] = item[:100]
             continue
-        part = wrapper_of(item)
+        part = wrapper_of(item, page)
         keys = [p["key"] for p in found["parts"]]
         if part["key"] in keys:
             at = keys.index(part["key"])
@@ -146,8 +155,10 @@ def align(a: dict, b: dict) -> dict:
         "optional": a["optional"] or b["optional"],
         "repeated": a["repeated"] or b["repeated"],
         "group": a["group"] or b["group"] or common != [k for k in right if k in left],
-        "text": a["text"] if a["text"] is not None else b["text"],
+        "text": a["text"],
         "slot": a["slot"] or b["slot"] or a["text"] != b["text"],
+        "page": a["page"],
+        "several": a["several"] or b["several"] or a["page"] != b["page"],
         "chars": a["chars"] + b["chars"],
         "links": a["links"] + b["links"],
         "parts": parts,
@@ -159,58 +170,65 @@ def _is_frame(key: str) -> bool:
     return tag in _FRAME_TAGS or not _FRAME_WORDS.isdisjoint(words)
 
 
-def _weigh(part: dict) -> tuple[int, int]:
-    """Characters, and those in links, of a part without its frame; also marks menus as frame."""
+def mark_frame(part: dict) -> tuple[int, int]:
+    """Mark frame and menus of a wrapper; returns characters, and those in links, without the frame."""
     part["frame"] = _is_frame(part["key"])
-    sizes = [_weigh(p) for p in part["parts"]]
+    sizes = [mark_frame(p) for p in part["parts"]]
     chars, links = part["chars"] + sum(s[0] for s in sizes), part["links"] + sum(s[1] for s in sizes)
     if part["key"].split(" ")[0] in ("ul", "ol", "div", "section", "table") and chars and links > LINKS * chars:
         part["frame"] = True
-    part["size"] = 0 if part["frame"] else chars
     return (0, 0) if part["frame"] else (chars, links)
 
 
-def mark_article(wrapper: dict) -> dict:
-    """Mark the part of a wrapper that holds the article, and the frame inside it.
+def _article_part(page: Node, wrapper: dict) -> dict:
+    """The part of the wrapper that holds the article of this page.
 
-    An article or main element with text wins; otherwise the search goes down from the page as long as
-    one part holds most of the running text.
+    Of the page's article and main elements the largest article with text wins. Without any, the search goes
+    down from the page as long as one part holds most of its text.
     """
-    _weigh(wrapper)
-
-    def named(part: dict) -> Iterator[dict]:
-        if not part["frame"]:
-            if part["size"] and (part["key"].split(" ")[0] in ("article", "main") or "articlebody" in part["key"]):
-                yield part
-            for p in part["parts"]:
-                yield from named(p)
+    sizes: dict[int, int] = {}
+    named: dict[int, dict] = {}
 
-    articles = list(named(wrapper))
-    chosen = max(articles, key=lambda p: (p["key"].startswith("article"), p["size"]), default=None)
-    if chosen is None:
-        chosen = wrapper
-        while chosen["parts"] and (top := max(chosen["parts"], key=lambda p: p["size"]))["size"] > 0.7 * chosen["size"] and not top["repeated"]:
-            chosen = top
-    chosen["article"] = True
-    return wrapper
+    def measure(node: Node, part: dict) -> int:
+        parts = {p["key"]: p for p in part["parts"]}
+        chars = 0
+        for item in node.items:
+            if isinstance(item, str):
+                chars += len(item)
+            elif item.key in parts and not parts[item.key]["frame"]:
+                chars += measure(item, parts[item.key])
+        sizes[id(part)] = sizes.get(id(part), 0) + chars
+        if part["key"].split(" ")[0] in ("article", "main") or "articlebody" in part["key"]:
+            named[id(part)] = part
+        return chars
+
+    measure(page, wrapper)
+    if named:
+        return max(named.values(), key=lambda p: (sizes[id(p)] > 0, p["key"].startswith("article"), sizes[id(p)]))
+    chosen = wrapper
+    while inner := [p for p in chosen["parts"] if p["parts"] and id(p) in sizes]:
+        top = max(inner, key=lambda p: sizes[id(p)])
+        if top["repeated"] or sizes[id(top)] <= 0.7 * sizes[id(chosen)]:
+            break
+        chosen = top
+    return chosen
 
 
 def article_text(page: Node, wrapper: dict) -> str:
-    """The texts of a page that fall into the article's slots and groups, one line a block."""
-    lines: list[str] = []
+    """The texts of a page's article, one line a block."""
+    article = _article_part(page, wrapper)
 
-    def walk(node: Node, part: dict, inside: bool) -> None:
-        inside = inside or part.get("article", False)
+    def walk(node: Node, part: dict, inside: bool) -> Iterator[str]:
+        inside = inside or part is article
         parts = {p["key"]: p for p in part["parts"]}
         for item in node.items:
             if isinstance(item, str):
                 if inside:
-                    lines.append(item)
+                    yield item
             elif item.key in parts and not parts[item.key]["frame"]:
-                walk(item, parts[item.key], inside)
+                yield from walk(item, parts[item.key], inside)
 
-    walk(page, wrapper, False)
-    return "\n".join(lines)
+    return "\n".join(walk(page, wrapper, False))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -260,7 +278,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             texts = []
             for html, found in zip(batch.column(2), batch.column(3).to_pylist(), strict=True):
                 if found != last:
-                    last, wrapper = found, mark_article(json.loads(found))
+                    last, wrapper = found, json.loads(found)
+                    mark_frame(wrapper)
                 texts.append(article_text(parse(html.as_py() or ""), wrapper))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

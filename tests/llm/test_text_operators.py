@@ -269,6 +269,19 @@ def test_articles(spark):
     assert found == {i: t for i, (_, t) in bodies.items()} | {4: "", 5: "", 6: "only text"}
 
 
+def _articles(spark, pages: list[str]) -> list[str]:
+    rows = [(i, "http://a.example/x", html) for i, html in enumerate(pages)]
+    return [r.text for r in html_extraction.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_every_template_of_a_host_has_articles(spark):
+    # Invented pages: two kinds of article elements, and two kinds of plain containers.
+    long, short = [_text(80) for _ in range(3)], [_text(20) for _ in range(2)]
+    for kinds in (("article class='post category-news'", "article class='post category-sport'"), ("div class='x1'", "div class='x2'")):
+        pages = [f"<{kind}><h1>{t[:9]}</h1><p>{t}</p></{kind.split()[0]}>" for kind, texts in zip(kinds, (long, short), strict=True) for t in texts]
+        assert _articles(spark, pages) == [f"{t[:9].strip()}\n{t}" for t in long + short]
+
+
 def test_wrappers_turn_differences_into_options_groups_and_slots():
     pages = ["<h1>a</h1><p>same</p>", "<h1>b</h1><p>same</p><h2>x</h2><p>y</p>", "<p>same</p>"]
     first, *others = (html_extraction.wrapper_of(html_extraction.parse(p)) for p in pages)
