@@ -3,7 +3,8 @@
 A wrapper is a regular expression over a host's tags and texts without alternatives. It starts as the
 token stream of one page and is aligned with one page after the other: a tag that some pages lack
 becomes optional, tags that come again become a repeated group, and texts that differ become a slot.
-The article of a page is its article element, or the part with most of its text, without the frame.
+Parts with the same text on different pages are the host's frame. The article of a page is what varies in its
+article element, or in the part with most of its text.
 
 Tags that repeat out of order become one repeated group of optional members, (a? b? ...)+, so each tag
 occurs once among its siblings and a wrapper stays small however many pages it has seen.
@@ -171,8 +172,9 @@ def _is_frame(key: str) -> bool:
 
 
 def mark_frame(part: dict) -> tuple[int, int]:
-    """Mark frame and menus of a wrapper; returns characters, and those in links, without the frame."""
+    """Mark frame, menus and constant parts of a wrapper; returns characters, and those in links, without the frame."""
     part["frame"] = _is_frame(part["key"])
+    part["constant"] = part["several"] and not part["slot"]
     sizes = [mark_frame(p) for p in part["parts"]]
     chars, links = part["chars"] + sum(s[0] for s in sizes), part["links"] + sum(s[1] for s in sizes)
     if part["key"].split(" ")[0] in ("ul", "ol", "div", "section", "table") and chars and links > LINKS * chars:
@@ -200,13 +202,13 @@ def _article_part(page: Node, wrapper: dict) -> dict:
         sizes[id(part)] = sizes.get(id(part), 0) + chars
         if part["key"].split(" ")[0] in ("article", "main") or "articlebody" in part["key"]:
             named[id(part)] = part
-        return chars
+        return 0 if part["constant"] and id(part) not in named else chars
 
     measure(page, wrapper)
     if named:
         return max(named.values(), key=lambda p: (sizes[id(p)] > 0, p["key"].startswith("article"), sizes[id(p)]))
     chosen = wrapper
-    while inner := [p for p in chosen["parts"] if p["parts"] and id(p) in sizes]:
+    while inner := [p for p in chosen["parts"] if p["parts"] and id(p) in sizes and not p["constant"]]:
         top = max(inner, key=lambda p: sizes[id(p)])
         if top["repeated"] or sizes[id(top)] <= 0.7 * sizes[id(chosen)]:
             break
@@ -215,20 +217,20 @@ def _article_part(page: Node, wrapper: dict) -> dict:
 
 
 def article_text(page: Node, wrapper: dict) -> str:
-    """The texts of a page's article, one line a block."""
+    """The texts of a page's article that are not constant on its host, one line a block; all, if none varies."""
     article = _article_part(page, wrapper)
 
-    def walk(node: Node, part: dict, inside: bool) -> Iterator[str]:
+    def walk(node: Node, part: dict, inside: bool, constants: bool) -> Iterator[str]:
         inside = inside or part is article
         parts = {p["key"]: p for p in part["parts"]}
         for item in node.items:
             if isinstance(item, str):
                 if inside:
                     yield item
-            elif item.key in parts and not parts[item.key]["frame"]:
-                yield from walk(item, parts[item.key], inside)
+            elif item.key in parts and not parts[item.key]["frame"] and (constants or not parts[item.key]["constant"]):
+                yield from walk(item, parts[item.key], inside, constants)
 
-    return "\n".join(walk(page, wrapper, False))
+    return "\n".join(list(walk(page, wrapper, False, False)) or walk(page, wrapper, False, True))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:

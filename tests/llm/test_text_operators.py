@@ -282,6 +282,14 @@ def test_every_template_of_a_host_has_articles(spark):
         assert _articles(spark, pages) == [f"{t[:9].strip()}\n{t}" for t in long + short]
 
 
+def test_constant_parts_are_no_article(spark):
+    # Invented pages with the same notice inside every article; the last two are one page under two addresses.
+    texts = [_text(30) for _ in range(3)]
+    pages = [f"<article><div class='c7'><p>Same on</p><p>all pages</p></div><p>{t}</p></article>" for t in texts]
+    same = "<article class='other'><p>Only here</p></article>"
+    assert _articles(spark, [*pages, same, same]) == [*texts, "Only here", "Only here"]
+
+
 def test_wrappers_turn_differences_into_options_groups_and_slots():
     pages = ["<h1>a</h1><p>same</p>", "<h1>b</h1><p>same</p><h2>x</h2><p>y</p>", "<p>same</p>"]
     first, *others = (html_extraction.wrapper_of(html_extraction.parse(p)) for p in pages)
