@@ -99,7 +99,7 @@ def pack(documents: DataFrame, tokenizer: str, window: int = 2048, targets: dict
             queues.setdefault(name, deque()).append((doc_id, ids))
             tokens += len(ids)
         per_char = tokens / max(start["lane_chars"].max(), 1) if len(start) else 0
-        owed = dict(zip(start["source"], (start["owed"] * per_char).clip(-window, window), strict=True))
+        owed = dict(zip(start["source"], start["owed"] * per_char, strict=True))
         pieces = pack_lane(queues, dict(zip(start["source"], start["share"], strict=True)), owed, window)
         out = [(d, s, a, len(ids), zlib.crc32(ids.tobytes()), n, (int(key[0]) << 32) + w, o) for d, s, a, ids, n, w, o in pieces]
         return pd.DataFrame(out, columns=[c.split()[0] for c in _PIECES.split(", ")])

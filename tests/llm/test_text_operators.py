@@ -176,6 +176,19 @@ def test_packing_holds_target_shares():
     assert abs(sum(len(p[3]) for p in early if p[1] == "a") / (20 * 2048) - 0.75) < 0.03
 
 
+def test_packing_carries_all_credit_to_the_next_lane(spark, monkeypatch):
+    # Invented documents: the first of two lanes has nearly none of source a, so the second starts with many windows of it.
+    lanes = defaultdict(list)
+    for row in spark.range(400).select("id", F.expr("pmod(xxhash64(id), 2)").alias("lane")).collect():
+        lanes[row.lane].append(row.id)
+    sources = [*zip(lanes[0], "a" + "b" * 40, strict=False), *zip(lanes[1], "a" * 40 + "b" * 20, strict=False)]
+    rows = [(i, source, LONG) for i, source in sources]
+    monkeypatch.setattr(packing, "LANE_CHARS", len(rows) * (len(LONG) + 1) // 2 + 1)
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, source string, text string"), os.path.join(TOKENIZERS, "word_bpe_49k.json")).toPandas()
+    assert set(pieces.sequence_id // 2**32) == {0, 1}
+    assert set(pieces[pieces.sequence_id.between(2**32, 2**32 + 3)].source) == {"a"}
+
+
 def test_pieces_round_trip_and_best_score(documents):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     rows = unigram_pieces.decode(unigram_pieces.encode(documents, model), model).collect()
