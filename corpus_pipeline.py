@@ -16,7 +16,7 @@ from cohortlens.llm.work import read_table, saved
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or none of any profile's n-grams."""
+    """Drop documents without letters, and short ones that have none of any profile's n-grams."""
     found = language_id.identify(docs, language_id.learn_profiles(docs)).where("score > 0").select("doc_id")
     return docs.join(found, "doc_id", "left_semi")
 
