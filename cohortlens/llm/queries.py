@@ -15,6 +15,7 @@ from cohortlens.llm import (
     line_dedup,
     near_dedup,
     packing,
+    source_mixing,
     substring_dedup,
     toxicity,
     unigram_pieces,
@@ -103,3 +104,9 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = unigram_pieces.decode(unigram_pieces.encode(read_table(spark, root, "documents"), model), model)
     return found.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "text")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mixture with weights 1, 2 and 3 takes of every document."""
+    plan = source_mixing.plan_mixture(read_table(spark, root, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
