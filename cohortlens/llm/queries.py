@@ -15,6 +15,7 @@ from cohortlens.llm import (
     line_dedup,
     near_dedup,
     packing,
+    phrase_mining,
     source_mixing,
     substring_dedup,
     toxicity,
@@ -106,6 +107,11 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "text")
 
 
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most clearly."""
+    return phrase_mining.mine_phrases(read_table(spark, root, "documents"))
+
+
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mixture with weights 1, 2 and 3 takes of every document."""
     plan = source_mixing.plan_mixture(read_table(spark, root, "documents"))
