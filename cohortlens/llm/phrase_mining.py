@@ -19,7 +19,9 @@ from cohortlens.llm.words import mix, span_hashes
 from cohortlens.llm.work import saved
 
 #: Bytes of text whose words are found at once, and edges that a task adds up at a time.
-TEXT_BYTES, EDGES = 1 << 20, 2_000_000
+TEXT_BYTES, EDGES = 1 << 20, 1_000_000
+#: Rows that leave a task at once.
+ROWS = 100_000
 #: Tasks that may share the pairs of one first word.
 SPREAD = 16
 #: What a byte does: 0 is part of a word, 1 ends a word, 2 ends a piece as well.
@@ -71,8 +73,16 @@ def added_up(columns: list[np.ndarray]) -> list[np.ndarray]:
     return [x[first], y[first], z[first], np.add.reduceat(n, first)]
 
 
-def _row_batch(columns: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["x", "y", "z", "n"])
+def _joined(held: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """Add up the rows of several parts, and empty the list so that they don't stay in memory."""
+    columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+    held.clear()
+    return added_up(columns)
+
+
+def _row_batches(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(columns[0]), ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(c[i : i + ROWS].view(np.int64)) for c in columns], names=["x", "y", "z", "n"])
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,10 +100,10 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held += [[words, second, third, np.ones(len(words), np.int64)], [np.array([language]), nothing, nothing, np.array([len(words)])]]
         size += len(words)
         if size >= EDGES:
-            yield _row_batch(added_up([np.concatenate(c) for c in zip(*held, strict=True)]))
-            held, size = [], 0
+            yield from _row_batches(_joined(held))
+            size = 0
     if held:
-        yield _row_batch(added_up([np.concatenate(c) for c in zip(*held, strict=True)]))
+        yield from _row_batches(_joined(held))
 
 
 def _flows(least: int):
@@ -109,13 +119,13 @@ def _flows(least: int):
             held.append([c.to_numpy() for c in batch.columns])
             size += len(batch)
             if size >= EDGES // 2:
-                rows = added_up([np.concatenate(c) for c in zip(*held, strict=True)])
+                rows = _joined(held)
                 x, y = rows[:2]
                 last = len(x) - np.argmin(np.append(((x == x[-1]) & (y == y[-1]))[::-1], False))
-                yield _row_batch(counts([c[:last] for c in rows]))
-                held, size = [[c[last:] for c in rows]], len(x) - last
+                yield from _row_batches(counts([c[:last] for c in rows]))
+                held, size = [[c[last:].copy() for c in rows]], len(x) - last
         if held:
-            yield _row_batch(counts(added_up([np.concatenate(c) for c in zip(*held, strict=True)])))
+            yield from _row_batches(counts(_joined(held)))
 
     def counts(edges: list[np.ndarray]) -> list[np.ndarray]:
         x, y, z, n = edges

@@ -67,7 +67,7 @@ def test_counts_do_not_depend_on_how_many_edges_a_task_holds(monkeypatch):
     def counted(edges: int, step: int) -> Counter:
         monkeypatch.setattr(phrase_mining, "EDGES", edges)
         rows = [r for b in phrase_mining._edges(iter(batches)) for r in zip(*b.to_pydict().values(), strict=True)]
-        rows.sort(key=lambda r: [v % 2**64 for v in r[:3]])
+        rows.sort()
         parts = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows[k : k + step]]) for i in range(4)], names=list("xyzn")) for k in range(0, len(rows), step)]
         found = Counter()
         for batch in phrase_mining._flows(3)(iter(parts)):
