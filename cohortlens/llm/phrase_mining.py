@@ -194,7 +194,8 @@ def mine_phrases(documents: DataFrame, least: int = 10, share: int = 50, best: i
     scored = saved(two.unionByName(three), "phrases")
 
     wanted = scored.select(F.explode(F.array("x", "y", "z")).alias("id")).where("id != 0").distinct()
-    names = saved(texts.mapInArrow(_names, "id long, lang string, language long, word string").join(wanted, "id", "left_semi").distinct(), "phrase-names")
+    names = texts.mapInArrow(_names, "id long, lang string, language long, word string").repartition("id").distinct()
+    names = saved(names.join(wanted, "id", "left_semi"), "phrase-names")
     named = scored.join(names.toDF("x", "lang", "language", "first"), "x")
     named = named.join(names.select(F.col("id").alias("y"), F.col("word").alias("second")), "y")
     named = named.join(names.select(F.col("id").alias("z"), F.col("word").alias("third")), "z", "left")
