@@ -208,6 +208,16 @@ def category_spend(t: SourceTables, orders: DataFrame | None = None) -> DataFram
     )
 
 
+def favourite_category(spend: DataFrame) -> DataFrame:
+    """Per person of :func:`category_spend`, the category with the largest spend as ``top_category``.
+
+    Ties go to the category with more items, then to the first name in code-point order.
+    """
+    order = F.struct(-F.col("TotalSpentPerCategory"), -F.col("CategoryCount"),
+                     F.col("product_category_name_english").alias("name"))
+    return spend.groupBy(UID).agg(F.min(order)["name"].alias("top_category"))
+
+
 def payments_by_person(t: SourceTables, orders: DataFrame | None = None,
                        order_cols: Sequence[str] = ()) -> DataFrame:
     """Payment rows reduced per (order, type), tagged with the person; statuses are ignored."""

@@ -78,15 +78,51 @@ class SegmentFit:
         return spark.createDataFrame(rows, "segment int, centroid array<double>")
 
 
+def settle_centroids(rows: DataFrame, features: Sequence[str], centroids: Centroids, k: int,
+                     max_steps: int = 300) -> tuple[Centroids, float]:
+    """Move centroids until each is the mean of its nearest rows, with ``k`` segments and none empty.
+
+    While segments are missing or empty, the rows farthest from their centroids
+    become centroids of their own, at most one from each segment at a time.
+    Only then do all centroids move to the means of their rows. Either step
+    lowers the cost, so this ends. With fewer than ``k`` distinct rows, the
+    last centroids are repeated and stay empty. Each step is one aggregation;
+    ``k`` rows reach the driver. Returns the sorted centroids and the cost.
+    """
+    features, centroids = list(features), sorted(centroids)
+    vector = F.array(*[F.col(f).cast("double") for f in features])
+    for _ in range(max_steps):
+        distance = squared_distance_to_nearest(features, centroids)
+        found = rows.groupBy(nearest_segment(features, centroids).alias("segment")).agg(
+            F.sum(distance).alias("cost"), F.max(F.struct(distance.alias("distance"), vector.alias("row"))).alias("far"),
+            F.array(*[F.avg(f) for f in features]).alias("mean")).collect()
+        cost, missing = sum(r["cost"] for r in found), k - len(found)
+        # A mean of equal rows can miss them by a rounding error.
+        apart = sorted((r["far"] for r in found
+                        if r["far"]["distance"] > 1e-18 * max(1.0, sum(v * v for v in r["far"]["row"]))), reverse=True)
+        if missing and apart:
+            centroids = sorted([centroids[r["segment"]] for r in found] + [list(f["row"]) for f in apart[:missing]])
+            continue
+        moved = sorted([list(r["mean"]) for r in found])
+        moved += moved[-1:] * missing
+        still = len(moved) == len(centroids) and all(
+            abs(x - y) <= 1e-12 * max(1.0, abs(y)) for m, c in zip(moved, centroids) for x, y in zip(m, c))
+        centroids = moved
+        if still:
+            break
+    return centroids, cost
+
+
 def fit_segments(scaled: DataFrame, features: Sequence[str] = FEATURES_12, k: int = 12,
                  seed: int = 42, restarts: int = 10, baseline: int = 0,
                  max_iter: int = 300, parallelism: int = 4) -> SegmentFit:
     """K-means on the baseline period, keeping the cheapest of ``restarts`` starts.
 
     Each start is an MLlib k-means (k-means|| initialisation, seed ``seed + i``)
-    run to a fixed point (``tol=0``, so each centroid is the mean of its rows).
-    Starts run as concurrent Spark jobs over one cached vector table. Segments
-    are renumbered in ascending lexicographic order of centroid.
+    run to a fixed point. Outliers can leave it with fewer than ``k`` segments or
+    with empty ones; :func:`settle_centroids` fills them before costs are
+    compared. Starts run as concurrent Spark jobs over one cached vector table.
+    Segments are numbered in ascending lexicographic order of centroid.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -94,20 +130,25 @@ def fit_segments(scaled: DataFrame, features: Sequence[str] = FEATURES_12, k: in
     features = list(features)
     base = complete_rows(scaled.where(F.col("period") == baseline), features)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(
-        base.select(*features)).select("features").persist()
+        base.select(*features)).persist()
     try:
         def run(i: int):
             model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0,
                            initMode="k-means||").fit(vectors)
-            return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
+            centroids = [list(map(float, c)) for c in model.clusterCenters()]
+            if len(centroids) < k or 0 in model.summary.clusterSizes:
+                centroids, cost = settle_centroids(vectors, features, centroids, k, max_iter)
+                return cost, centroids
+            return model.summary.trainingCost, centroids
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
             results = list(pool.map(run, range(restarts)))
+        costs = [r[0] for r in results]
+        best = min(range(len(results)), key=lambda i: (costs[i], i))
+        centroids, cost = settle_centroids(vectors, features, results[best][1], k, max_iter)
     finally:
         vectors.unpersist()
-    costs = [r[0] for r in results]
-    best = min(range(len(results)), key=lambda i: (costs[i], i))
-    return SegmentFit(features, sorted(results[best][1]), costs[best], costs)
+    return SegmentFit(features, centroids, cost, costs)
 
 
 def segment_sizes(scaled: DataFrame, fit: SegmentFit, baseline: int = 0) -> DataFrame:
