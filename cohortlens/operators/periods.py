@@ -70,6 +70,13 @@ def expanding_calendar(spark: SparkSession, start: str = DEFAULT_START,
     return spark.createDataFrame(rows, CALENDAR_SCHEMA)
 
 
+def step_label(period: int, start: str | dt.datetime = DEFAULT_START, end: str | dt.datetime = DEFAULT_END) -> str:
+    """Label of a study period: the baseline's dates as ddmmyy, then the time added to it, in French."""
+    if period == 0:
+        return "-".join(_ts(day).strftime("%d%m%y") for day in (start, end))
+    return "+15 jours" if period == 1 else f"+{period / 2:g} mois"
+
+
 def checked_calendar(calendar: DataFrame) -> DataFrame:
     """A caller's calendar with its declared types; Spark broadcasts it when its size allows."""
     cal = calendar.select(

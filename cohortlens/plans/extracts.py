@@ -140,16 +140,19 @@ PAYMENT_FILE_SCHEMA = T.StructType([
 ])
 
 
-def period_extract_files(spark: SparkSession, root: str) -> DataFrame:
-    """Save per-period customer and payment CSV files, then read them back in file order."""
-    t = tables(spark, root)
-    base = out_dir(spark, root, "period_extract_files")
-    cal = P.expanding_calendar(spark)
+def write_extract_files(spark: SparkSession, root: str, base: str) -> tuple[DataFrame, DataFrame]:
+    """Save customer and payment extracts of all periods as CSV files, and read both folders back."""
+    t, cal = tables(spark, root), P.expanding_calendar(spark)
     periods = [r[0] for r in cal.select("period").orderBy("period").collect()]
     write_period_csv(P.period_snapshots(t, cal), f"{base}/customers", periods, "customers")
     write_period_csv(P.payment_snapshots(t, cal), f"{base}/payments", periods, "payments")
-    cust, _ = read_period_extracts(spark, f"{base}/customers", f"{base}/payments",
-                                   EXTRACT_FILE_SCHEMA, PAYMENT_FILE_SCHEMA)
+    return read_period_extracts(spark, f"{base}/customers", f"{base}/payments",
+                                EXTRACT_FILE_SCHEMA, PAYMENT_FILE_SCHEMA)
+
+
+def period_extract_files(spark: SparkSession, root: str) -> DataFrame:
+    """Save per-period customer and payment CSV files, then read them back in file order."""
+    cust, _ = write_extract_files(spark, root, out_dir(spark, root, "period_extract_files"))
     return for_report(cust.select("period", "customer_unique_id", "FirstOrderDate",
                                   "LastOrderDate", "TotalOrders", "TotalSpent",
                                   "AverageReviewScore"))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from cohortlens.operators import distributions as D
 from cohortlens.operators import features as X
 from cohortlens.operators import segments as S
+from cohortlens.operators.cleaning import clean_customer_extract
 from cohortlens.operators.features import FEATURES_12, STUDY_CONFIGS
+from cohortlens.operators.periods import step_label
 from cohortlens.plans.common import for_report, input_version, out_dir, saved, shared_study, study_tables
+from cohortlens.plans.extracts import write_extract_files
 from cohortlens.sources.store import overwrite_partitions, save_table
 
 UID = "customer_unique_id"
@@ -208,16 +211,33 @@ def segmentation_study(spark: SparkSession, root: str, resume: bool = True) -> D
                   resume=resume)
     drift = saved(spark, f"{base}/feature_drift", lambda: D.feature_drift(st.scaled),
                   resume=resume)
-    out = None
-    for name, feats, _ in STUDY_CONFIGS:
-        mk = (drift.where(F.col("feature").isin(*feats)).groupBy("period")
-              .agg(F.max("ks_statistic").alias("max_ks"))
-              .withColumn("config", F.lit(name)))
-        out = mk if out is None else out.unionByName(mk)
-    res = sweep.join(out, ["config", "period"], "left").select(
-        "config", "period", "n", "ari",
-        F.coalesce(F.col("max_ks"), F.lit(0.0)).alias("max_ks"))
-    return for_report(res)
+    return for_report(_with_largest_drift(sweep, drift).select("config", "period", "n", "ari", "max_ks"))
+
+
+def _with_largest_drift(sweep: DataFrame, drift: DataFrame) -> DataFrame:
+    """Add ``max_ks``, the largest drift over the features of the row's configuration; 0 for the baseline."""
+    of_config = F.create_map(*[x for name, feats, _ in STUDY_CONFIGS for x in (F.lit(name), F.lit(list(feats)))])
+    largest = (drift.withColumn("config", F.explode(F.map_keys(of_config)))
+               .where(F.array_contains(of_config[F.col("config")], F.col("feature")))
+               .groupBy("config", "period").agg(F.max("ks_statistic").alias("max_ks")))
+    return sweep.join(largest, ["config", "period"], "left").withColumn("max_ks", F.coalesce("max_ks", F.lit(0.0)))
+
+
+def extract_files_study(spark: SparkSession, root: str) -> DataFrame:
+    """The stability and drift study from per-period extract files alone, with labelled periods.
+
+    Writes the customer and payment files, reads them back strictly, and saves
+    stability by configuration and drift by feature, both with period labels.
+    """
+    base = out_dir(spark, root, "extract_files_study")
+    customers, payments = write_extract_files(spark, root, f"{base}/files")
+    clean = save_table(clean_customer_extract(customers, payments), f"{base}/clean", ["period"])
+    scaled = save_table(X.standardize(X.prepare_features(clean)), f"{base}/scaled_features", ["period"])
+    periods = [r[0] for r in scaled.select("period").distinct().collect()]
+    labels = F.broadcast(spark.createDataFrame([(p, step_label(p)) for p in periods], "period int, label string"))
+    drift = save_table(D.feature_drift(scaled).join(labels, "period"), f"{base}/feature_drift")
+    sweep = save_table(S.stability_sweep(scaled).join(labels, "period"), f"{base}/stability")
+    return for_report(_with_largest_drift(sweep, drift).select("config", "k", "period", "label", "n", "ari", "max_ks"))
 
 
 def period_snapshot_append(spark: SparkSession, root: str) -> DataFrame:
