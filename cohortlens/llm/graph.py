@@ -87,15 +87,18 @@ def shared_rows(buckets: DataFrame, items: DataFrame) -> DataFrame:
     return rows.select("bucket", "id").join(weights.join(items, "id"), "id").select("bucket", "id", "weight", "sketch")
 
 
-def unsettled(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+def unsettled(rows: DataFrame, groups: DataFrame | None, promising: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Rows, with their component, of the buckets whose items are not all connected.
 
     `groups` comes from components. Without it, components stay as they are; at the start every item is its own.
+    `promising` may first drop rows that cannot be similar to any of another component in their bucket.
     """
     if groups is not None:
         rows = rows.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     elif "component" not in rows.columns:
         rows = rows.withColumn("component", F.col("id"))
+    if promising is not None:
+        rows = promising(saved(rows, "labelled"))
     open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return saved(rows.join(open_.select("bucket"), "bucket", "left_semi"), "buckets")
 
@@ -105,12 +108,13 @@ def group_in_buckets(
     plausible: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
     groups: DataFrame | None = None,
+    promising: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame | None:
     """Components of similar items that share a bucket, as components gives them; None if no items are similar.
 
     `rows` comes from shared_rows. `plausible` tells from two sketches, inside the join, whether items can be
     similar at all. `confirm` keeps the truly similar rows of a frame of pairs (a, b). `groups` are the
-    components known before.
+    components known before, and `promising` is as in unsettled.
 
     Instead of all pairs of a bucket, each round compares its items with a few centres and then retires
     the centres. Items already connected are not compared again, and a bucket is done when its items form
@@ -119,7 +123,7 @@ def group_in_buckets(
     round takes 64 times as many centres as the last. New links join the components found so far, so no
     round goes through older links again.
     """
-    rows, centres = unsettled(rows, groups), 1
+    rows, centres = unsettled(rows, groups, promising), 1
     while not rows.isEmpty():
         slot = F.pmod(F.xxhash64("id", F.lit(centres)), F.lit(centres))
         rank = F.struct("weight", (-F.col("id")).alias("minus_id"), F.col("component").alias("centre_component"), F.col("sketch").alias("centre_sketch"))
@@ -131,9 +135,9 @@ def group_in_buckets(
         found = saved(confirm(pairs), "confirmed")
         rows = rows.join(picked.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
         if found.isEmpty():
-            rows = unsettled(rows, None)
+            rows = unsettled(rows, None, promising)
         else:
             groups = components(found if groups is None else found.union(groups))
-            rows = unsettled(rows, groups)
+            rows = unsettled(rows, groups, promising)
         centres *= 64
     return groups

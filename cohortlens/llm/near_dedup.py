@@ -107,6 +107,23 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return joined.mapInArrow(compare, "a long, b long, common long, linked boolean, rest array<long>")
 
 
+def _promising(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows that may be similar to one of another component in their bucket.
+
+    Judged by the smallest set, and the largest overlap with the centre, that other components have there. A
+    large group whose copies are connected leaves only the few rows that could still connect it to others.
+    """
+    size, common = F.col("sketch.size"), F.col("sketch.common")
+    best = rows.groupBy("bucket").agg(F.max(F.struct(common.alias("common"), "component")).alias("widest"), F.min(F.struct(size.alias("size"), "component")).alias("shortest"))
+    rows = rows.join(best, "bucket")
+    others = [F.col("component") != F.col(f"{b}.component") for b in ("widest", "shortest")]
+    second = rows.groupBy("bucket").agg(F.max(F.when(others[0], common)).alias("common_2"), F.min(F.when(others[1], size)).alias("size_2"))
+    rows = rows.join(second, "bucket")
+    most = F.least(common, F.when(others[0], F.col("widest.common")).otherwise(F.col("common_2")))
+    least = F.when(others[1], F.col("shortest.size")).otherwise(F.col("size_2"))
+    return rows.where(F.col("common_2").isNotNull() & (100 * most >= percent * (size + least - most))).drop(*best.columns[1:], "common_2", "size_2")
+
+
 def _components(classes: DataFrame, buckets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
     """Components of similar classes of equal sets: id, component; None if no classes are similar.
 
@@ -139,7 +156,7 @@ def _components(classes: DataFrame, buckets: DataFrame, texts: DataFrame, words:
         return _compared(pairs, texts, words, percent).where("linked").select("a", "b")
 
     rows = bounded.select("bucket", "id", "weight", "sketch").union(shared_rows(outside, items))
-    return group_in_buckets(rows, plausible, confirm, groups)
+    return group_in_buckets(rows, plausible, confirm, groups, lambda labelled: _promising(labelled, percent))
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
