@@ -61,12 +61,12 @@ def pack_lane(queues: dict[str, deque], shares: dict[str, float], owed: dict[str
     return pieces
 
 
-def pack(documents: DataFrame, tokenizer: str, window: int = 2048, targets: dict[str, float] | None = None) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str, window: int = 2048, targets: dict[str, float] | None = None, with_ids: bool = False) -> DataFrame:
     """Pack every token of every document, with an end token (id 1) after each, into windows.
 
     `targets` gives each source's share of the tokens; by default the shares of the corpus, so that all
     sources last equally long. Returns one row per piece of a document: doc_id, source, start, length,
-    ids_crc32, doc_tokens, sequence_id, offset. A null text is only an end token, a null source is a
+    ids_crc32, doc_tokens, sequence_id, offset, and `with_ids` the token ids themselves. A null text is only an end token, a null source is a
     source named by the empty string. Other columns are ignored. `tokenizer` is a file that every executor can open.
     """
     source, size = F.coalesce("source", F.lit("")).alias("source"), F.length(F.coalesce("text", F.lit(""))) + F.lit(1)
@@ -102,6 +102,8 @@ def pack(documents: DataFrame, tokenizer: str, window: int = 2048, targets: dict
         owed = dict(zip(start["source"], start["owed"] * per_char, strict=True))
         pieces = pack_lane(queues, dict(zip(start["source"], start["share"], strict=True)), owed, window)
         out = [(d, s, a, len(ids), zlib.crc32(ids.tobytes()), n, (int(key[0]) << 32) + w, o) for d, s, a, ids, n, w, o in pieces]
-        return pd.DataFrame(out, columns=[c.split()[0] for c in _PIECES.split(", ")])
+        frame = pd.DataFrame(out, columns=[c.split()[0] for c in _PIECES.split(", ")])
+        return frame.assign(ids=[p[3].astype(np.int32) for p in pieces]) if with_ids else frame
 
-    return dealt.groupBy("lane").cogroup(opening.groupBy("lane")).applyInPandas(fill, _PIECES)
+    schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
+    return dealt.groupBy("lane").cogroup(opening.groupBy("lane")).applyInPandas(fill, schema)
