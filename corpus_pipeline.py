@@ -35,16 +35,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that an earlier document holds; documents left empty go."""
-    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("kept_text"))
-    text = F.coalesce("kept_text", "text")
-    changed = docs.join(cut, "doc_id", "left").where(F.col("kept_text").isNull() | (F.col("kept_text") != ""))
+    cut = substring_dedup.remove_repeated_passages(docs).where("n_removed > 0").select(F.col("doc_id").alias("id"), "text")
+    text = F.coalesce("cut.text", "docs.text")
+    changed = docs.alias("docs").join(cut.alias("cut"), F.col("docs.doc_id") == F.col("cut.id"), "left").where("cut.id IS NULL OR cut.text != ''")
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
-    return changed.select(*(columns[c].alias(c) if c in columns else c for c in docs.columns))
+    return changed.select(*(columns.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 2048 tokens with every source in its share."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Sequences of 2048 tokens with every source in its share, as pieces with their token ids."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
