@@ -244,19 +244,13 @@ def payment_extract(t: SourceTables) -> DataFrame:
     return payment_aggregate(payments_by_person(t), [])
 
 
-def customer_extract_from_facts(facts: DataFrame, geolocation: DataFrame,
-                                keys: Sequence[str] = ()) -> DataFrame:
-    """Aggregate customer order facts to the 21-column extract, grouped by ``keys`` + person.
-
-    The facts are read once. Each order becomes one measure row plus one row per
-    distinct category it bought (when it counts for diversity), and two
-    aggregations follow: by (keys, person, category), which collapses repeated
-    categories map-side, then by (keys, person), which combines the per-order
-    sums and counts (never means of means) and counts the distinct categories.
-    After the first level a person holds at most one row per category, so even
-    a person with a huge history is a handful of rows in the second shuffle.
-    A person qualifies with at least one logistics order (valid, both delivery
-    dates, a matched item), which implies the other inner-joined parts.
+def order_measures(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Totals of order facts by ``keys``, person and category, the first step of the extract.
+
+    Each order becomes one measure row plus one row per distinct category it
+    bought (when it counts for diversity). A person then holds one row of
+    measures and at most one per category, even after a huge history, and
+    repeated categories collapse map-side.
     """
     keys = list(keys)
     matched = F.coalesce(F.col("matched_items"), F.lit(0)) > 0
@@ -294,7 +288,7 @@ def customer_extract_from_facts(facts: DataFrame, geolocation: DataFrame,
         F.col("order_purchase_timestamp").alias("ts"), F.col("order_id").alias("oid"),
         F.col("customer_city").alias("city"), F.col("customer_state").alias("state"),
         F.col("customer_zip_code_prefix").alias("zip"))))
-    level1 = rows.groupBy(*keys, UID, "order_row", "category").agg(
+    return rows.groupBy(*keys, UID, "order_row", "category").agg(
         first.alias("f"),
         F.max(on(v, "order_purchase_timestamp")).alias("LastOrderDate"),
         F.count(on(v, F.lit(1))).alias("TotalOrders"),
@@ -319,31 +313,25 @@ def customer_extract_from_facts(facts: DataFrame, geolocation: DataFrame,
         F.count(on(lg, "_delay_days")).alias("_delay_n"),
     )
 
+
+def added_up(rows: DataFrame, keys: Sequence[str], categories: Column) -> DataFrame:
+    """Combine totals of :func:`order_measures` by ``keys`` and person; sums and counts, never means of means."""
+    other = {*keys, UID, "slice", "order_row", "category", "categories", "f", "LastOrderDate"}
+    return rows.groupBy(*keys, UID).agg(
+        F.min("f").alias("f"), F.max("LastOrderDate").alias("LastOrderDate"),
+        *[F.sum(c).alias(c) for c in rows.columns if c not in other], categories.alias("categories"))
+
+
+def extract_columns(persons: DataFrame, geolocation: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The 21 columns from each person's totals and number of ``categories``.
+
+    A person qualifies with at least one logistics order (valid, both delivery
+    dates, a matched item), which implies the other inner-joined parts.
+    """
     def mean(total: str, n: str) -> Column:
-        return F.try_divide(F.sum(total), F.sum(n).cast("double"))
-
-    person = level1.groupBy(*keys, UID).agg(
-        F.min("f").alias("f"),
-        F.max("LastOrderDate").alias("LastOrderDate"),
-        F.sum("TotalOrders").alias("TotalOrders"),
-        F.sum("TotalSpent").alias("TotalSpent"),
-        F.sum("TotalFreight").alias("TotalFreight"),
-        F.sum("_score_sum").alias("_score_sum"),
-        F.sum("_score_n").alias("_score_n"),
-        F.sum("NumberOfReviews").alias("NumberOfReviews"),
-        F.sum("NumberOfCommentTitles").alias("NumberOfCommentTitles"),
-        F.sum("NumberOfComments").alias("NumberOfComments"),
-        F.sum("nb_item").alias("nb_item"),
-        F.sum("_lg_orders").alias("_lg_orders"),
-        mean("_items_sum", "_items_n").alias("AvgItems"),
-        mean("_weight_sum", "_weight_n").alias("AvgWeight"),
-        mean("_volume_sum", "_volume_n").alias("AvgVolume"),
-        mean("_delivery_sum", "_delivery_n").alias("ActualDeliveryTime"),
-        mean("_delay_sum", "_delay_n").alias("DeliveryDelay"),
-        F.count(F.when(~F.col("order_row"), F.col("category"))).alias("_cats"),
-    ).where(F.col("_lg_orders") > 0)
+        return F.try_divide(F.col(total).cast("double"), F.col(n).cast("double"))
 
-    out = person.select(
+    out = persons.where(F.col("_lg_orders") > 0).select(
         *keys, UID,
         F.col("f.city").alias("customer_city"), F.col("f.state").alias("customer_state"),
         F.col("f.zip").alias("customer_zip_code_prefix"),
@@ -351,19 +339,26 @@ def customer_extract_from_facts(facts: DataFrame, geolocation: DataFrame,
         F.col("TotalOrders").cast("long").alias("TotalOrders"),
         F.col("TotalSpent").cast("decimal(28,2)").alias("TotalSpent"),
         F.col("TotalFreight").cast("decimal(28,2)").alias("TotalFreight"),
-        "AvgItems", F.col("nb_item").cast("long").alias("nb_item"),
-        "ActualDeliveryTime", "DeliveryDelay",
-        F.try_divide(F.col("_score_sum").cast("double"), F.col("_score_n").cast("double"))
-        .alias("AverageReviewScore"),
+        mean("_items_sum", "_items_n").alias("AvgItems"), F.col("nb_item").cast("long").alias("nb_item"),
+        mean("_delivery_sum", "_delivery_n").alias("ActualDeliveryTime"),
+        mean("_delay_sum", "_delay_n").alias("DeliveryDelay"),
+        mean("_score_sum", "_score_n").alias("AverageReviewScore"),
         F.col("NumberOfReviews").cast("long").alias("NumberOfReviews"),
         F.col("NumberOfCommentTitles").cast("long").alias("NumberOfCommentTitles"),
         F.col("NumberOfComments").cast("long").alias("NumberOfComments"),
-        F.col("_cats").cast("long").alias("DifferentCategories"),
-        "AvgWeight", "AvgVolume",
+        F.col("categories").cast("long").alias("DifferentCategories"),
+        mean("_weight_sum", "_weight_n").alias("AvgWeight"),
+        mean("_volume_sum", "_volume_n").alias("AvgVolume"),
     )
     return _attach_centroid(out, geolocation).select(*keys, *EXTRACT_COLUMNS)
 
 
+def customer_extract_from_facts(facts: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Aggregate customer order facts to the 21-column extract: by person and category, then by person."""
+    categories = F.count(F.when(~F.col("order_row"), F.col("category")))
+    return extract_columns(added_up(order_measures(facts), (), categories), geolocation)
+
+
 def customer_extract(t: SourceTables) -> DataFrame:
     """One row per person: the 21-column extract used for segmentation."""
     return customer_extract_from_facts(customer_order_facts(t), t.geolocation)

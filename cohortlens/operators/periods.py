@@ -4,9 +4,9 @@ A period is half-open on purchase time: ``start <= order_purchase_timestamp < en
 Only orders are cut; zip centroids use all samples, and reviews, deliveries and
 statuses are taken as they are now, even when they are later than ``end``.
 
-All periods of a calendar are computed in one job: the order-grain facts are
-range-joined to the broadcast calendar, so the expansion (one row per order and
-period containing it) happens after items and reviews are reduced to orders.
+All periods of a calendar are computed in one job. Starts and ends of periods cut
+time into slices that do not overlap. Orders are totalled by person and slice
+once, and the totals are then combined into periods.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cohortlens.functions.status import is_valid_order
 from cohortlens.operators.customers import (
-    customer_extract, customer_extract_from_facts, payment_aggregate, payment_extract,
+    UID, added_up, customer_extract, extract_columns, order_measures, payment_aggregate, payment_extract,
     payments_by_person,
 )
 from cohortlens.operators.orders import customer_order_facts
@@ -78,15 +78,18 @@ def step_label(period: int, start: str | dt.datetime = DEFAULT_START, end: str |
 
 
 def checked_calendar(calendar: DataFrame) -> DataFrame:
-    """A caller's calendar with its declared types; Spark broadcasts it when its size allows."""
-    cal = calendar.select(
+    """A caller's calendar with its declared types.
+
+    It is broadcast: a calendar has a row per period, some hundreds for decades of
+    half months, however many orders there are.
+    """
+    return F.broadcast(calendar.select(
         F.col("period").cast("int").alias("period"),
         (F.col("label") if "label" in calendar.columns
          else F.col("period").cast("string")).alias("label"),
         F.col("period_start").cast("timestamp_ntz").alias("period_start"),
         F.col("period_end").cast("timestamp_ntz").alias("period_end"),
-    )
-    return cal
+    ))
 
 
 def tag_periods(df: DataFrame, calendar: DataFrame,
@@ -108,7 +111,7 @@ def tag_slices(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     bounds = checked_calendar(calendar).select(F.explode(F.array("period_start", "period_end")).alias("slice")).distinct()
     slices = bounds.withColumn("next_slice", F.lead("slice").over(Window.orderBy("slice")))
     ts = F.col("order_purchase_timestamp")
-    return orders.join(slices, (ts >= F.col("slice")) & (ts < F.col("next_slice"))).drop("next_slice")
+    return orders.join(F.broadcast(slices), (ts >= F.col("slice")) & (ts < F.col("next_slice"))).drop("next_slice")
 
 
 def payment_mix(t: SourceTables, calendar: DataFrame | None = None) -> DataFrame:
@@ -159,9 +162,12 @@ def repeat_purchase_rate(t: SourceTables, calendar: DataFrame | None = None) ->
 
 
 def _period_orders(t: SourceTables, start, end) -> SourceTables:
+    """Tables with the orders of [start, end) and only their items, reviews and payments."""
     ts = F.col("order_purchase_timestamp")
     orders = t.orders.where((ts >= F.lit(_ts(start))) & (ts < F.lit(_ts(end))))
-    return t.replace(shop_orders=orders)
+    ids = orders.select("order_id")
+    return t.replace(shop_orders=orders, **{
+        name: t.get(name).join(ids, "order_id", "left_semi") for name in ("order_items", "order_reviews", "order_payments")})
 
 
 def customer_extract_period(t: SourceTables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -175,14 +181,23 @@ def payment_extract_period(t: SourceTables, start=DEFAULT_START, end=DEFAULT_END
 
 
 def period_snapshots(t: SourceTables, calendar: DataFrame | None = None) -> DataFrame:
-    """Customer extracts of every calendar period, tagged by ``period``."""
+    """Customer extracts of every calendar period, tagged by ``period``.
+
+    Orders are totalled by person and slice of the calendar. Each such total,
+    not each order, is then copied into the periods that hold its slice; persons
+    stay in their partition, so the copies are never shuffled.
+    """
     calendar = expanding_calendar(t.spark) if calendar is None else calendar
-    facts = tag_periods(customer_order_facts(t), calendar)
-    return customer_extract_from_facts(facts, t.geolocation, keys=["period"])
+    totals = order_measures(tag_slices(customer_order_facts(t), calendar), ["slice"]).repartition(UID)
+    by_slice = added_up(totals, ["slice"], F.collect_set(F.when(~F.col("order_row"), F.col("category"))))
+    categories = F.size(F.array_distinct(F.flatten(F.collect_list("categories"))))
+    persons = added_up(tag_periods(by_slice, calendar, "slice"), ["period"], categories)
+    return extract_columns(persons, t.geolocation, ["period"])
 
 
 def payment_snapshots(t: SourceTables, calendar: DataFrame | None = None) -> DataFrame:
-    """Payment extracts of every calendar period, tagged by ``period``."""
+    """Payment extracts of every calendar period, tagged by ``period``; built from slices like the customer extracts."""
     calendar = expanding_calendar(t.spark) if calendar is None else calendar
-    rows = tag_periods(payments_by_person(t, order_cols=["order_purchase_timestamp"]), calendar)
-    return payment_aggregate(rows, ["period"])
+    paid = payments_by_person(t, tag_slices(t.orders, calendar), ["slice"])
+    totals = payment_aggregate(paid, ["slice"]).toDF("slice", UID, "payment_type", "n", "inst", "value")
+    return payment_aggregate(tag_periods(totals.repartition(UID), calendar, "slice"), ["period"])

@@ -30,7 +30,7 @@ def churn_flags(orders: DataFrame, customers: DataFrame, calendar: DataFrame,
     Each person is reduced to two timestamps by one aggregation (partial
     aggregates map-side, so a person with a huge history is one row per task);
     the flags for all periods then come from joining those rows to the
-    broadcast, size-checked calendar, so the orders are read once whatever the
+    broadcast calendar, so the orders are read once whatever the
     number of periods.
     """
     cal = checked_calendar(calendar)
