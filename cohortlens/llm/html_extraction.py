@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!?\[?(?:doctype|cdata)[^>]*>|<(script|style|noscript|template|svg|textarea|select|head)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<!?\[?(?:doctype|cdata)[^>]*>|<(script|style|noscript|template|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|([^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -44,6 +44,13 @@ _FRAME_WORDS = set(
     " disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo related replies reply respond"
     " search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that tell the heading of an article from the header of a page.
+_ARTICLE_WORDS = {"article", "articlebody", "entry", "post", "story"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Deeper elements become siblings at this depth, as browsers do it.
+DEEPEST = 200
+#: Different parts of an element in a wrapper; beyond it, parts are told apart by tag and frame words alone.
+MOST_PARTS = 100
 #: Hosts whose wrappers a task holds before it passes them on.
 MOST_HOSTS = 2_000
 #: Share of a part's text in links from which it is a menu.
@@ -98,6 +105,8 @@ def parse(html: str) -> Node:
                     stack.pop()
                 while len(stack) > 1 and stack[-1].tag in _ENDS.get(tag, ()):
                     stack.pop()
+                if len(stack) >= DEEPEST:
+                    stack.pop()
                 node = Node(tag, marks)
                 stack[-1].items.append(node)
                 if tag not in _EMPTY:
@@ -151,6 +160,12 @@ def align(a: dict, b: dict) -> dict:
         else:
             parts.append(part | {"optional": True})
     parts += [r | {"optional": True} for r in rest if r["key"] not in left]
+    if len(parts) > MOST_PARTS:
+        merged: dict[str, dict] = {}
+        for part in parts:
+            part |= {"key": _general(part["key"])}
+            merged[part["key"]] = align(merged[part["key"]], part) | {"repeated": True} if part["key"] in merged else part
+        parts = list(merged.values())
     return {
         "key": a["key"],
         "optional": a["optional"] or b["optional"],
@@ -166,9 +181,20 @@ def align(a: dict, b: dict) -> dict:
     }
 
 
+def _general(key: str) -> str:
+    """A key without the words that say nothing about frame or article."""
+    tag, *words = key.split(" ")
+    return " ".join([tag, *(w for w in words if w in _FRAME_WORDS or w in _ARTICLE_WORDS)])
+
+
+def _part_of(item: Node, parts: dict[str, dict]) -> dict | None:
+    return parts.get(item.key) or parts.get(_general(item.key))
+
+
 def _is_frame(key: str) -> bool:
     tag, *words = key.split(" ")
-    return tag in _FRAME_TAGS or not _FRAME_WORDS.isdisjoint(words)
+    found = _FRAME_WORDS.intersection(words)
+    return tag in _FRAME_TAGS or bool(found - {"header"} if _ARTICLE_WORDS.intersection(words) else found)
 
 
 def mark_frame(part: dict) -> tuple[int, int]:
@@ -197,8 +223,8 @@ def _article_part(page: Node, wrapper: dict) -> dict:
         for item in node.items:
             if isinstance(item, str):
                 chars += len(item)
-            elif item.key in parts and not parts[item.key]["frame"]:
-                chars += measure(item, parts[item.key])
+            elif (inner := _part_of(item, parts)) and not inner["frame"]:
+                chars += measure(item, inner)
         sizes[id(part)] = sizes.get(id(part), 0) + chars
         if part["key"].split(" ")[0] in ("article", "main") or "articlebody" in part["key"]:
             named[id(part)] = part
@@ -217,18 +243,23 @@ def _article_part(page: Node, wrapper: dict) -> dict:
 
 
 def article_text(page: Node, wrapper: dict) -> str:
-    """The texts of a page's article that are not constant on its host, one line a block; all, if none varies."""
+    """The texts of a page's article that are not constant on its host, one line a block; all, if none varies.
+
+    A constant heading stays if it introduces a block that varies.
+    """
     article = _article_part(page, wrapper)
 
     def walk(node: Node, part: dict, inside: bool, constants: bool) -> Iterator[str]:
         inside = inside or part is article
         parts = {p["key"]: p for p in part["parts"]}
-        for item in node.items:
+        found = [None if isinstance(item, str) else _part_of(item, parts) for item in node.items]
+        varies = [isinstance(item, str) or bool(p) and not p["frame"] and not p["constant"] for item, p in zip(node.items, found, strict=True)]
+        for i, (item, inner) in enumerate(zip(node.items, found, strict=True)):
             if isinstance(item, str):
                 if inside:
                     yield item
-            elif item.key in parts and not parts[item.key]["frame"] and (constants or not parts[item.key]["constant"]):
-                yield from walk(item, parts[item.key], inside, constants)
+            elif inner and not inner["frame"] and (constants or varies[i] or (item.tag in _HEADINGS and any(varies[i + 1 : i + 2]))):
+                yield from walk(item, inner, inside, constants)
 
     return "\n".join(list(walk(page, wrapper, False, False)) or walk(page, wrapper, False, True))
 

@@ -27,7 +27,11 @@ _letters: list[np.ndarray] = []
 def _is_letter(codes: np.ndarray) -> np.ndarray:
     if not _letters:
         _letters.append(np.array([chr(c).isalpha() for c in range(SLOTS)]))
-    return _letters[0][np.minimum(codes, SLOTS - 1)] | (codes >= SLOTS)
+    letter, rare = _letters[0][np.minimum(codes, SLOTS - 1)], codes >= SLOTS
+    if rare.any():
+        found, at = np.unique(codes[rare], return_inverse=True)
+        letter[rare] = np.array([chr(c).isalpha() for c in found])[at]
+    return letter
 
 
 def gram_counts(text: str | None) -> np.ndarray | None:

@@ -303,6 +303,24 @@ def test_constant_parts_are_no_article(spark):
     assert _articles(spark, [*pages, same, same]) == [*texts, "Only here", "Only here"]
 
 
+def test_articles_keep_headings_and_titles(spark):
+    # Invented pages: every article ends with the same heading, its title stands in a header of its own, and no head ends.
+    texts = [_text(30) for _ in range(3)]
+    pages = [f"<head><title>T</title><body><article><div class='entry-header'><h1>{t[:9]}</h1></div><p>{t}</p><h2>Conclusion</h2><p>{t[::-1]}</p></article>" for t in texts]
+    assert _articles(spark, pages) == [f"{t[:9].strip()}\n{t}\nConclusion\n{' '.join(t[::-1].split())}" for t in texts]
+
+
+def test_deep_pages_and_random_classes(spark):
+    # Invented pages with thousands of nested elements, and with a class of their own each.
+    deep = "<div>" * 3000 + "<p>far down</p>" + "</div>" * 3000 + "<p>after</p>"
+    assert _articles(spark, [deep]) == ["far down\nafter"]
+    texts = [_text(30) for _ in range(400)]
+    pages = ["".join(f"<div class='{''.join(_random.choices('abcdefgh', k=9))}'><p>{part}</p></div>" for part in (t, t[::-1].strip())) for t in texts]
+    assert _articles(spark, pages) == [f"{t}\n{t[::-1].strip()}" for t in texts]
+    rows = spark.createDataFrame([("h", p) for p in pages], "host string, html string")
+    assert html_extraction.infer_wrappers(rows).agg(F.max(F.length("wrapper"))).first()[0] < 60_000
+
+
 def test_wrappers_turn_differences_into_options_groups_and_slots():
     pages = ["<h1>a</h1><p>same</p>", "<h1>b</h1><p>same</p><h2>x</h2><p>y</p>", "<p>same</p>"]
     first, *others = (html_extraction.wrapper_of(html_extraction.parse(p)) for p in pages)
@@ -323,6 +341,7 @@ def test_languages_of_held_out_documents(corpus, documents, nothing):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
     odd = {r.doc_id: r for r in language_id.identify(documents, profiles).collect()}
     assert {odd[i].lang_pred for i in (22, 25, 28, 31)} == {"und"} and all(0 <= r.score <= 1 for r in odd.values())
+    assert [language_id.gram_counts(t) is None for t in ("\U0001f600\U0001f389", "\U00010400", "\U0001f600 a")] == [True, False, False]
     assert language_id.learn_profiles(nothing) == {} and language_id.identify(documents, {}).where("lang_pred != 'und'").isEmpty()
 
 
