@@ -9,6 +9,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words kept per worker process before the memory is started afresh.
 MOST_WORDS = 400_000
+#: Longer words are not kept, so that the memory is bounded in bytes too.
+LONGEST_KEPT = 100
 #: Lower-case Latin letters and ASCII punctuation but the apostrophe: such words split into runs of either.
 _PLAIN = re.compile(r"[a-zß-öø-ÿ!-&(-/:-@\[-`{-~]+")
 _RUNS = re.compile(r"[a-zß-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
@@ -34,7 +36,9 @@ class WordEncoder(dict):
             ids = [t.id for run in runs for t in self._model.tokenize(run if run.isascii() else self._bytes.pre_tokenize_str(run)[0][0])]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids if word else []
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        found = np.array(ids, "<u4").tobytes()
+        if len(word) <= LONGEST_KEPT:
+            self[word] = found
         return found
 
     def encode(self, text: str | None) -> np.ndarray:

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: Words kept per task before the memory is started afresh.
 MOST_WORDS = 1_000_000
+#: Longer words are encoded anew each time, so that the memory is bounded in bytes too.
+LONGEST_KEPT = 100
+#: Words times bytes of the longest one that are searched at once, each taking some 24 bytes of memory.
+MOST_CELLS = 4_000_000
 _WORST = -1e18
 
 
@@ -135,14 +139,24 @@ def best_cuts(words: list[bytes], vocabulary: Pieces) -> list[list[int]]:
     return result
 
 
+def _alike_in_length(words: list[str]) -> Iterator[list[str]]:
+    """Cut words, sorted by length, into parts that MOST_CELLS allows; a longer word is a part of its own."""
+    first = 0
+    for i, word in enumerate(words):
+        if i > first and (i - first + 1) * (len(word.encode()) + 4) > MOST_CELLS:
+            yield words[first:i]
+            first = i
+    if words:
+        yield words[first:]
+
+
 def encode_texts(texts: list[str], vocabulary: Pieces, known: dict[str, bytes]) -> list[np.ndarray]:
     """Piece ids of each text; `known` remembers the ids of words between calls."""
     if len(known) > MOST_WORDS:
         known.clear()
     split = [t.split(" ") for t in texts]
     new = sorted({w for words in split for w in words if w not in known}, key=len)
-    for i in range(0, len(new), 20_000):
-        part = new[i : i + 20_000]
+    for part in _alike_in_length(new):
         for word, ids in zip(part, best_cuts([(MARK + w).encode() for w in part], vocabulary), strict=True):
             if MARK in word:
                 # A marker that the text itself holds must not read as a space: it is written as bytes.
@@ -152,7 +166,12 @@ def encode_texts(texts: list[str], vocabulary: Pieces, known: dict[str, bytes])
                 for ending in best_cuts([r.encode() for r in rest], vocabulary):
                     ids += mark + ending
             known[word] = np.array(ids, np.int32).tobytes()
-    return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+    encoded = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+    for word in reversed(new):
+        if len(word) <= LONGEST_KEPT:
+            break
+        del known[word]
+    return encoded
 
 
 def piece_bytes(vocabulary: Pieces) -> dict[int, bytes]:

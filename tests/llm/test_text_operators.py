@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -354,3 +355,17 @@ def test_toxicity_of_held_out_documents(spark, corpus, documents, nothing):
     assert dict(right)[0] > 0.97 and dict(right)[1] > 0.8
     assert toxicity.score(documents, model).where("score between 0 and 1").count() == len(BY_ID)
     assert toxicity.score(documents, toxicity.fit(nothing.withColumn("toxic", F.lit(0)))).where("predicted = 1").isEmpty()
+
+
+def test_one_long_word_takes_little_memory():
+    model = f"{TOKENIZERS}/piece_bpe_32k.model"
+    vocabulary = unigram_pieces.load_pieces(model)
+    words = ["".join(_random.choices("abcdeé中", k=_random.randint(2, 9))) for _ in range(5000)]
+    texts, known = [" ".join(words), "x" * 30_000 + " " + words[0], ""], {}
+    tracemalloc.start()
+    found = unigram_pieces.encode_texts(texts, vocabulary, known)
+    assert tracemalloc.get_traced_memory()[1] < 400_000_000
+    tracemalloc.stop()
+    assert max(map(len, known)) <= unigram_pieces.LONGEST_KEPT
+    stands_for = unigram_pieces.piece_bytes(vocabulary)
+    assert [b"".join(stands_for[i] for i in ids.tolist()).decode() for ids in found] == [" " + t for t in texts]
