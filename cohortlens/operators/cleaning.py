@@ -169,73 +169,68 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] = ("AvgWeight",)) -> Data
 
 @dataclass
 class CleaningResult:
+    """``clean`` holds the surviving rows, ``quarantine`` dropped rows with the first rule they
+    failed (``dropped`` counts the removed copies), ``audit`` rows in and out per key group and rule."""
+
     clean: DataFrame
     quarantine: DataFrame
     audit: DataFrame
 
 
-def clean_with_audit(cust: DataFrame, pay: DataFrame, keys: Sequence[str] = ("period",),
-                     share_tol: float = 0.1, balance_tol: float = 0.1,
-                     complete_cols: Sequence[str] = ("AvgWeight",)) -> CleaningResult:
-    """Run every rule in order and also report what each rule removed.
+def tag_rows(cust: DataFrame, pay: DataFrame, keys: Sequence[str] = ("period",),
+             share_tol: float = 0.1, balance_tol: float = 0.1,
+             complete_cols: Sequence[str] = ("AvgWeight",)) -> DataFrame:
+    """Merge payments and judge every person once, in the order of the rules.
 
-    ``clean`` holds the surviving rows; ``quarantine`` holds dropped rows with the
-    first rule they failed (``dropped`` counts the removed copies for
-    ``dedup_customers``); ``audit`` has rows in and out per key group and rule.
-    The four checks are evaluated as one first-failing-rule column, so the data
-    is scanned once for all of them.
+    Adds ``copies``, the further rows of the person that were merged away,
+    ``rule``, the first later rule the person fails (null if none), and ``outcome``,
+    ``clean`` or ``quarantine``.
+    Save the result once: :func:`split_tagged` reads everything else from it.
     """
     keys = list(keys)
     attached = attach_payments(cust, pay, keys)
     cols = attached.columns
-
-    per_person = attached.groupBy(*keys, UID).agg(
+    persons = attached.groupBy(*keys, UID).agg(
         F.min(F.struct(*[c for c in cols if c not in (*keys, UID)])).alias("_r"),
-        F.count(F.lit(1)).alias("_n"))
-    deduped = per_person.select(*keys, UID, "_r.*").select(*cols)
-    copies = (per_person.where(F.col("_n") > 1)
-              .select(*keys, UID, "_r.*", (F.col("_n") - 1).alias("dropped"))
-              .withColumn("rule", F.lit("dedup_customers")))
-
-    kept = dedup_lookalikes(deduped, keys)
-    lookalikes = (deduped.join(kept.select(*keys, UID), [*keys, UID], "left_anti")
-                  .withColumn("dropped", F.lit(1).cast("long"))
-                  .withColumn("rule", F.lit("dedup_lookalikes")))
-
-    failed = (
-        F.when(~passes_payment_shares(share_tol), F.lit("check_payment_shares"))
+        (F.count(F.lit(1)) - 1).alias("copies")).select(*keys, UID, "_r.*", "copies").select(*cols, "copies")
+    first = persons.groupBy(*keys, *LOOKALIKE_COLUMNS).agg(F.min(UID).alias(UID)).select(
+        *keys, UID, F.lit(True).alias("_first"))
+    rule = (
+        F.when(F.col("_first").isNull(), F.lit("dedup_lookalikes"))
+        .when(~passes_payment_shares(share_tol), F.lit("check_payment_shares"))
         .when(~passes_payment_balance(balance_tol), F.lit("check_payment_balance"))
         .when(~(passes_review_range() & passes_comment_counts()), F.lit("check_review_counts"))
         .when(~passes_complete(complete_cols), F.lit("drop_incomplete"))
     )
-    tagged = kept.withColumn("rule", failed)
-    clean = repair_category_count(tagged.where(F.col("rule").isNull()).drop("rule"))
-    checks = tagged.where(F.col("rule").isNotNull()).withColumn("dropped", F.lit(1).cast("long"))
-    quarantine = (copies.unionByName(lookalikes).unionByName(checks)
-                  .select(*keys, UID, "rule", "dropped",
-                          *[c for c in cols if c not in (*keys, UID)]))
-
-    stage_counts = (
-        attached.groupBy(*keys).agg(F.count(F.lit(1)).alias("n0"))
-        .join(per_person.groupBy(*keys).agg(F.count(F.lit(1)).alias("n1")), keys, "full")
-        .join(tagged.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n2"),
-            F.count(F.when(F.col("rule").isNull()
-                           | (F.col("rule") != "check_payment_shares"), 1)).alias("n3"),
-            F.count(F.when(F.col("rule").isNull()
-                           | F.col("rule").isin("check_review_counts", "drop_incomplete"), 1))
-            .alias("n4"),
-            F.count(F.when(F.col("rule").isNull() | (F.col("rule") == "drop_incomplete"), 1))
-            .alias("n5"),
-            F.count(F.when(F.col("rule").isNull(), 1)).alias("n6")), keys, "full")
-    )
-    pairs = ", ".join(f"'{r}', n{i}, n{i + 1}" for i, r in enumerate(RULES))
-    audit = stage_counts.select(
-        *keys, F.expr(f"stack({len(RULES)}, {pairs}) as (rule, rows_in, rows_out)"))
+    return (persons.join(first, [*keys, UID], "left").withColumn("rule", rule)
+            .withColumn("outcome", F.when(F.col("rule").isNull(), "clean").otherwise("quarantine"))
+            .select(*cols, "copies", "rule", "outcome"))
+
+
+def split_tagged(tagged: DataFrame, keys: Sequence[str] = ("period",)) -> CleaningResult:
+    """Clean rows, quarantine and audit from the rows of :func:`tag_rows`."""
+    keys = list(keys)
+    columns = [c for c in tagged.columns if c not in (*keys, UID, "copies", "rule", "outcome")]
+    clean = repair_category_count(tagged.where(F.col("outcome") == "clean").drop("copies", "rule", "outcome"))
+    failures = F.filter(F.array(
+        F.struct(F.lit(RULES[0]).alias("rule"), F.col("copies").alias("dropped")),
+        F.struct("rule", F.lit(1).cast("long").alias("dropped"))),
+        lambda f: f["rule"].isNotNull() & (f["dropped"] > 0))
+    quarantine = tagged.select(*keys, UID, F.inline(failures), *columns)
+
+    persons = F.count(F.lit(1))
+    dropped = [F.sum("copies"), *(F.count_if(F.col("rule") == r) for r in RULES[1:])]
+    counts = tagged.groupBy(*keys).agg((persons + dropped[0]).alias("n0"), *[
+        d.alias(f"d{i}") for i, d in enumerate(dropped)])
+    left = ["n0"]
+    for i in range(len(RULES)):
+        left.append(f"{left[-1]} - d{i}")
+    pairs = ", ".join(f"'{r}', {left[i]}, {left[i + 1]}" for i, r in enumerate(RULES))
+    audit = counts.select(*keys, F.expr(f"stack({len(RULES)}, {pairs}) as (rule, rows_in, rows_out)"))
     return CleaningResult(clean, quarantine, audit)
 
 
 def clean_customer_extract(cust: DataFrame, pay: DataFrame,
                            keys: Sequence[str] = ("period",)) -> DataFrame:
-    """Merge payments and apply every cleaning rule in order (``traitement`` without scaling)."""
-    return clean_with_audit(cust, pay, keys).clean
+    """Merge payments and apply every cleaning rule in order."""
+    return split_tagged(tag_rows(cust, pay, keys), keys).clean

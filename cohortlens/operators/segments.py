@@ -146,9 +146,10 @@ def fit_segments(scaled: DataFrame, features: Sequence[str] = FEATURES_12, k: in
         costs = [r[0] for r in results]
         best = min(range(len(results)), key=lambda i: (costs[i], i))
         centroids, cost = settle_centroids(vectors, features, results[best][1], k, max_iter)
+        costs[best] = min(cost, costs[best])
     finally:
         vectors.unpersist()
-    return SegmentFit(features, centroids, cost, costs)
+    return SegmentFit(features, centroids, costs[best], costs)
 
 
 def segment_sizes(scaled: DataFrame, fit: SegmentFit, baseline: int = 0) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.operators.cleaning import CleaningResult, clean_with_audit
+from cohortlens.operators.cleaning import CleaningResult, split_tagged, tag_rows
 from cohortlens.operators.features import FEATURES_12, prepare_features, standardize
 from cohortlens.operators.periods import expanding_calendar, payment_snapshots, period_snapshots
 from cohortlens.session import work_dir
@@ -105,16 +105,16 @@ def study_tables(spark: SparkSession, root: str, job: str, save: bool = True,
                      ["period"], resume)
     else:
         snaps, pays = period_snapshots(t, calendar), payment_snapshots(t, calendar)
-    cleaning = clean_with_audit(snaps, pays, ["period"])
     if save:
-        clean = saved(spark, f"{base}/clean_customer_extract", lambda: cleaning.clean,
-                      ["period"], resume)
-        cleaning = CleaningResult(clean, cleaning.quarantine, cleaning.audit)
+        # One table holds clean and dropped rows, in folders of their own.
+        cleaning = split_tagged(saved(spark, f"{base}/checked_customer_extract",
+                                      lambda: tag_rows(snaps, pays), ["outcome", "period"], resume))
         feats = saved(spark, f"{base}/features",
-                      lambda: prepare_features(clean, FEATURES_12), ["period"], resume)
+                      lambda: prepare_features(cleaning.clean, FEATURES_12), ["period"], resume)
         scaled = saved(spark, f"{base}/scaled_features",
                        lambda: standardize(feats, FEATURES_12), ["period"], resume)
     else:
+        cleaning = split_tagged(tag_rows(snaps, pays))
         feats = prepare_features(cleaning.clean, FEATURES_12)
         scaled = standardize(feats, FEATURES_12)
     return StudyTables(snaps, pays, cleaning, feats, scaled)
