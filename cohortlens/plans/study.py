@@ -52,12 +52,9 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stack_periods(spark: SparkSession, root: str) -> DataFrame:
-    """Each period's feature frame tagged with its index and appended, duplicates kept."""
+    """All periods' feature frames in one long table; as they are saved together, one scan reads them with their tag."""
     st = shared_study(spark, root)
-    periods = sorted(r[0] for r in st.features.select("period").distinct().collect())
-    frames = [st.features.where(F.col("period") == p).drop("period") for p in periods]
-    stacked = X.stack_periods(frames, indexes=periods)
-    return for_report(stacked.select("period", UID, "Recency", "AvgBasket", "DeliveryDelay"))
+    return for_report(st.features.select("period", UID, "Recency", "AvgBasket", "DeliveryDelay"))
 
 
 def feature_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from cohortlens.operators import cleaning as K
+from cohortlens.operators.features import stack_periods
 
 COLUMNS = "period int, customer_unique_id long, customer_city string, FirstOrderDate timestamp_ntz, TotalSpent decimal(28,2), TotalFreight decimal(28,2), AverageReviewScore double, NumberOfReviews long, NumberOfCommentTitles long, NumberOfComments long, DifferentCategories long, AvgWeight double"
 PAYMENTS = "period int, customer_unique_id long, payment_type string, PaymentCount long, TotalInstallments long, TotalPaymentValue decimal(28,2)"
@@ -29,3 +30,9 @@ def test_clean_rows_quarantine_and_audit_agree(spark):
     audit = {(r["period"], r["rule"]): (r["rows_in"], r["rows_out"]) for r in found.audit.collect()}
     assert [audit[0, r] for r in K.RULES] == [(11, 9), (9, 8), (8, 6), (6, 5), (5, 3), (3, 2)]
     assert [audit[1, r] for r in K.RULES] == [(1, 1)] * 6
+
+
+def test_stacked_frames_keep_every_row(spark):
+    frames = [spark.createDataFrame(rows, "b long, a string") for rows in ([(1, "x"), (1, "x")], [], [(2, None)])]
+    stacked = stack_periods([frames[0], frames[1], frames[2].select("a", "b")])
+    assert sorted((r["period"], r["b"], r["a"]) for r in stacked.collect()) == [(0, 1, "x"), (0, 1, "x"), (2, 2, None)]
