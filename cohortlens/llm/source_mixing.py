@@ -3,7 +3,8 @@
 Each source has a rate, the copies that every one of its documents should have on average. The documents
 of a source stand in the order of their sizes, and the rates are summed up along it from one random
 offset. A document is taken once for every whole number that the sum passes at it. Neighbours have about
-the same size, so the words taken come close to the target whichever documents the offset picks.
+the same size, so the words taken come close to the target whichever documents the offset picks. Where one
+copy more or less of a single document brings a source closer still, that copy is added or left out.
 """
 
 from __future__ import annotations
@@ -82,10 +83,20 @@ def plan_mixture(documents: DataFrame, weights: DataFrame | None = None, most: i
     placed = _placed(sizes).join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     offsets = [(F.pmod(F.xxhash64("source", F.lit(seed), F.lit(i)), F.lit(10**9)) / F.lit(10**9)).cast("decimal(9,9)") for i in range(OFFSETS)]
     taken = [F.sum(F.col("size") * _copies(F.col("place"), F.col("rate"), offset)) for offset in offsets]
-    misses = placed.groupBy("source").agg(F.array_min(F.array(*(F.struct(F.abs(t - F.first("target")).alias("miss"), F.lit(i).alias("i")) for i, t in enumerate(taken)))).alias("best"))
-    chosen = misses.select(F.col("source").alias("of"), F.get(F.array(*offsets), F.col("best.i")).alias("offset"))
-    planned = placed.join(chosen, F.col("source").eqNullSafe(F.col("of")))
-    return planned.select("doc_id", "source", "size", "source_size", "target", _copies(F.col("place"), F.col("rate"), F.col("offset")).alias("copies"))
+    misses = placed.groupBy("source").agg(F.array_min(F.array(*(F.struct(F.abs(t - F.first("target")).alias("miss"), F.lit(i).alias("i"), (t - F.first("target")).alias("excess")) for i, t in enumerate(taken)))).alias("best"))
+    chosen = misses.select(F.col("source").alias("of"), F.get(F.array(*offsets), F.col("best.i")).alias("offset"), "best.excess")
+    planned = placed.join(chosen, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("copies", _copies(F.col("place"), F.col("rate"), F.col("offset")))
+    return _corrected(planned, most).select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def _corrected(planned: DataFrame, most: int) -> DataFrame:
+    """Take one copy less, or more, of the document of each source whose size is nearest to the excess, if that helps."""
+    off = F.abs(F.abs("excess") - F.col("size"))
+    possible = F.when(F.col("excess") > 0, F.col("copies") > 0).otherwise(F.col("copies") < most)
+    best = planned.where(possible & (off < F.abs("excess"))).groupBy("source").agg(F.min(F.struct(off.alias("off"), "place")).alias("best"))
+    rows = planned.join(best.select(F.col("source").alias("of"), F.col("best.place").alias("changed")), F.col("source").eqNullSafe(F.col("of")), "left")
+    change = F.when(F.col("place") == F.col("changed"), -F.signum("excess").cast("long")).otherwise(0)
+    return rows.withColumn("copies", F.col("copies") + change)
 
 
 def mix(documents: DataFrame, weights: DataFrame | None = None, most: int = 3, seed: int = 7) -> DataFrame:

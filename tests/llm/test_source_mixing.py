@@ -49,7 +49,7 @@ def test_words_come_near_exact_targets(documents):
     for r in rows:
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(wanted[r.source])
     for source, target in wanted.items():
-        assert abs(taken[source] - target) <= max(largest[source] / 2, 0.02 * target), source
+        assert abs(taken[source] - target) <= max(largest[source] / 8, 0.01 * target), source
 
 
 def test_plan_does_not_depend_on_partitions(documents):
