@@ -6,8 +6,8 @@ losing or repeating rows; outputs are replaced per batch, never appended.
 
 * ``seller_revenue_stream`` and ``zip_review_stream`` are stateful streaming
   aggregations (the state store holds one row per seller or zip).
-* ``late_deliveries_stream`` keeps the qualifying candidates in a versioned
-  state table: the cutoff moves with the latest purchase seen, and candidates
+* ``late_deliveries_stream`` keeps the qualifying candidates of the last two
+  batches in two state tables that take turns: the cutoff moves with the latest purchase seen, and candidates
   that fall behind it can never qualify again, so they are pruned.
 * ``customer_extract_stream`` unions the order, item and review streams into
   per-order partial rows, folds them per order in a stateful aggregation (an
@@ -22,16 +22,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import fractional_days, months_back_midnight
 from cohortlens.functions.status import CANCELLED, DELIVERED, is_status, is_valid_order, not_in_statuses
-from cohortlens.operators.customers import UID, customer_extract_from_facts
+from cohortlens.operators.customers import UID
+from cohortlens.plans.maintenance import merge_facts
 from cohortlens.session import work_dir
 from cohortlens.sources.schemas import SOURCE_SCHEMAS
-from cohortlens.sources.store import (
-    BUCKET, is_folder, path_exists, read_buckets, save_table, table_complete, touched_buckets, upsert,
-    with_bucket,
-)
+from cohortlens.sources.store import is_folder, read_buckets, save_table
 from cohortlens.sources.tables import scan_table, table_path
 
-DEFAULT_BUCKETS = 64
 # Files that a micro-batch takes at most; what is left waits for the next one.
 FILES_PER_BATCH = 1000
 
@@ -110,28 +107,16 @@ def zip_review_stream(spark: SparkSession, root: str, sources: dict | None = Non
 
 # -- late deliveries ------------------------------------------------------
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> int | None:
-    if not path_exists(spark, folder):
-        return None
-    from cohortlens.sources.store import _fs
-    fs, p = _fs(spark, folder)
-    versions = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit() and int(name[2:]) < before:
-            if table_complete(spark, f"{folder}/{name}"):
-                versions.append(int(name[2:]))
-    return max(versions) if versions else None
-
-
 def late_deliveries_stream(spark: SparkSession, root: str, sources: dict | None = None,
                            base: str | None = None, months: int = 3,
                            min_delay: float = 3.0) -> DataFrame:
     """Late-delivery report maintained over a stream of order records.
 
-    State version ``v=<batch>`` holds the candidates (not cancelled, approved,
-    delayed enough) whose approval is not behind the current cutoff; the anchor over
-    all rows read is kept beside it, so it also survives a state without candidates. A replayed batch rewrites its own version from the previous one.
+    The state holds the candidates (not cancelled, approved, delayed enough) whose
+    approval is not behind the current cutoff; the anchor over all rows read is kept
+    beside it, so it also survives a state without candidates. Even and odd batches
+    have a state of their own: each batch reads the other's and replaces its own, so a
+    replayed batch gives the same state, and no older ones pile up.
     """
     base = base or work_dir(spark, root, "late_deliveries_stream")
     state, anchor_state = f"{base}/state", f"{base}/anchor"
@@ -150,18 +135,18 @@ def late_deliveries_stream(spark: SparkSession, root: str, sources: dict | None
                    & F.col("order_approved_at").isNotNull()
                    & (F.col("delay_days") >= F.lit(float(min_delay)))))
         batch_anchor = batch.agg(F.max("order_purchase_timestamp").alias("a"))
-        prev = _latest_version(spark, state, batch_id)
-        if prev is not None:
-            old = spark.read.parquet(f"{state}/v={prev}")
+        own, other = batch_id % 2, (batch_id + 1) % 2
+        if batch_id:
+            old = spark.read.parquet(f"{state}/{other}")
             cand = old.unionByName(fresh.drop("_purchase"))
-            anchors = spark.read.parquet(f"{anchor_state}/v={prev}").unionByName(batch_anchor)
+            anchors = spark.read.parquet(f"{anchor_state}/{other}").unionByName(batch_anchor)
         else:
             cand = fresh.drop("_purchase")
             anchors = batch_anchor
-        anchor = save_table(anchors.agg(F.max("a").alias("a")), f"{anchor_state}/v={batch_id}").scalar()
+        anchor = save_table(anchors.agg(F.max("a").alias("a")), f"{anchor_state}/{own}").scalar()
         cutoff = months_back_midnight(anchor, months)
         kept = cand.where(F.col("order_approved_at") >= cutoff)
-        saved = save_table(kept, f"{state}/v={batch_id}")
+        saved = save_table(kept, f"{state}/{own}")
         save_table(saved.drop("order_approved_at"), report)
 
     _run(orders.writeStream.foreachBatch(process), f"{base}/checkpoint")
@@ -233,10 +218,9 @@ def _fold_orders(partials: DataFrame) -> DataFrame:
 
 
 def customer_extract_stream(spark: SparkSession, root: str, sources: dict | None = None,
-                            base: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                            base: str | None = None) -> DataFrame:
     """The all-time customer extract maintained while orders, items and reviews stream in."""
     base = base or work_dir(spark, root, "customer_extract_stream")
-    facts_path, extract_path = f"{base}/order_facts", f"{base}/customer_extract"
     customers = scan_table(spark, root, "shop_customers").select(
         "customer_id", UID, "customer_city", "customer_state", "customer_zip_code_prefix")
     geolocation = scan_table(spark, root, "geolocation")
@@ -255,17 +239,10 @@ def customer_extract_stream(spark: SparkSession, root: str, sources: dict | None
                  .withColumn("spent", F.when(F.col("items") > 0, F.col("spent")))
                  .withColumn("freight", F.when(F.col("items") > 0, F.col("freight")))
                  ).checkpoint(eager=True)
-        upsert(spark, facts_path, facts, "order_id", buckets, bucket_col=UID)
-        touched = facts.select(UID).distinct()
-        stored = read_buckets(spark, facts_path, touched_buckets(touched, UID, buckets),
-                              schema=with_bucket(facts, UID, buckets).schema).drop(BUCKET)
-        persons = stored.join(touched, UID, "left_semi")
-        fresh = customer_extract_from_facts(persons, geolocation).checkpoint(eager=True)
-        gone = touched.join(fresh.select(UID), UID, "left_anti")
-        upsert(spark, extract_path, fresh, UID, buckets, deleted=gone)
+        merge_facts(spark, facts, geolocation, base)
 
     _run(folded.writeStream.outputMode("update").foreachBatch(process), f"{base}/checkpoint")
-    return (read_buckets(spark, extract_path)
+    return (read_buckets(spark, f"{base}/customer_extract")
             .select(UID, "FirstOrderDate", "LastOrderDate", "TotalOrders", "TotalSpent",
                     "nb_item",
                     (F.round("AverageReviewScore", 6) + F.lit(0.0)).alias("AverageReviewScore"),

@@ -106,3 +106,39 @@ def test_upsert_stopped_while_it_replaces_buckets_loses_nothing(spark, scratch,
     assert sorted(map(tuple, out.collect())) == sorted(expected.items())
     save_bucketed(base, path, "k", 2)
     assert upsert(spark, path, base.limit(0), "k", 2).count() == 10
+
+
+def test_tables_get_more_buckets_as_they_grow(spark, scratch):
+    path, stored = f"{scratch}/t", {}
+    for first in range(0, 120, 40):
+        batch = {k: f"v{first}" for k in range(first, first + 50)}
+        stored |= batch
+        out = upsert(spark, path, spark.createDataFrame(list(batch.items()), "k long, v string"), "k", 2, rows_per_bucket=20)
+        assert sorted(map(tuple, out.collect())) == sorted(stored.items())
+    assert store.bucket_count(spark, path) == 8
+    # A small batch rewrites its own bucket only.
+    before = {p for p, _, _ in store.list_files(spark, path)}
+    upsert(spark, path, spark.createDataFrame([(5, "new")], "k long, v string"), "k", 2, rows_per_bucket=20)
+    changed = {os.path.dirname(p) for p in before ^ {p for p, _, _ in store.list_files(spark, path)} if store.BUCKET in p}
+    assert len(changed) == 1
+    found = store.rows_beside(spark, path, spark.createDataFrame([(5,), (77,), (500,)], "k long"), "k")
+    assert sorted(map(tuple, found.collect())) == [(5, "new"), (77, stored[77])]
+
+
+def test_order_batches_give_the_same_extract_as_a_full_run(spark, scratch):
+    """Orders in three loads, some of them sent again, against the extract of all orders at once."""
+    from cohortlens.plans.maintenance import build_extract_store, merge_order_batch
+
+    t = load_tables(spark, sf("odd"))
+
+    def load(parts):
+        ids = t.orders.where(F.pmod(F.xxhash64("order_id"), F.lit(3)).isin(parts))
+        keys = ids.select("order_id").distinct()
+        return t.replace(shop_orders=ids, order_items=t.items.join(keys, "order_id", "left_semi"),
+                         order_reviews=t.reviews.join(keys, "order_id", "left_semi"))
+
+    build_extract_store(spark, load([0]), f"{scratch}/s")
+    merge_order_batch(spark, load([0, 1]), f"{scratch}/s")
+    merged = merge_order_batch(spark, load([2]), f"{scratch}/s")
+    cols = ["customer_unique_id", "TotalOrders", "TotalSpent", "nb_item", "NumberOfReviews", "DifferentCategories"]
+    assert rows(merged, cols) == rows(C.customer_extract(t), cols)
