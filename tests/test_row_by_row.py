@@ -11,7 +11,7 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
-from cohortlens.operators import customers, periods, reports
+from cohortlens.operators import customers, orders, periods, reports, validation
 from cohortlens.sources.tables import load_tables
 from tests.conftest import sf
 
@@ -194,3 +194,60 @@ def test_approximate_category_diversity(tables):
     found = {r[0]: r.DifferentCategories for r in customers.category_diversity_approx(tables).collect()}
     assert exact.keys() == found.keys()
     assert all(abs(found[k] - n) <= math.ceil(0.05 * n) and (n > 1 or found[k] == n) for k, n in exact.items())
+
+
+def test_zip_centroids_and_unknown_zips(rows, tables):
+    places = defaultdict(list)
+    for g in rows.geolocation:
+        places[g["geolocation_zip_code_prefix"]].append((g["geolocation_lat"], g["geolocation_lng"]))
+    places.pop(None, None)
+
+    def centre(values):
+        known = [v for v in values if v is not None]
+        return pytest.approx(mean(known)) if known else None
+
+    found = {r[0]: tuple(r)[1:] for r in customers.zip_centroids(tables.geolocation).collect()}
+    assert found == {z: tuple(centre(v) for v in zip(*points, strict=True)) for z, points in places.items()}
+
+    expected = defaultdict(lambda: [0, 0, set()])
+    for c in rows.shop_customers:
+        state = expected[c["customer_state"]]
+        state[0] += 1
+        if c["customer_zip_code_prefix"] not in places:
+            state[1] += 1
+            state[2] |= {c["customer_unique_id"]} - {None}
+    unknown = validation.unknown_zip_customers(tables).collect()
+    assert {r[0]: tuple(r)[1:] for r in unknown} == {s: (n, u, len(p)) for s, (n, u, p) in expected.items()}
+
+
+def test_source_duplicates(rows, tables):
+    for r in validation.source_duplicates(tables).collect():
+        table = getattr(rows, r["table_name"])
+        key = next(iter(table[0]))
+        distinct = len({tuple(map(repr, row.values())) for row in table}), len({row[key] for row in table})
+        assert tuple(r)[1:] == (len(table), len(table) - distinct[0], len(table) - distinct[1]), r["table_name"]
+
+
+def test_order_fact(rows, tables):
+    """Items, reviews and payments of an order never multiply one another."""
+    def grouped(table):
+        found = defaultdict(list)
+        for row in table:
+            found[row["order_id"]].append(row)
+        return found
+
+    def total(values):
+        known = [v for v in values if v is not None]
+        return sum(known) if known else None
+
+    items, reviews, paid, repeats = grouped(rows.order_items), grouped(rows.order_reviews), grouped(rows.order_payments), Counter(p["product_id"] for p in rows.products)
+    repeats.pop(None, None)
+    expected = []
+    for order in rows.shop_orders:
+        key = order["order_id"]
+        own = [i for i in items.get(key, []) for _ in range(max(1, repeats[i["product_id"]]))] if key is not None else []
+        opinions, money = ([] if key is None else x.get(key, []) for x in (reviews, paid))
+        expected.append((key, order["customer_id"], len(own), sum(repeats[i["product_id"]] > 0 for i in own), total(i["price"] for i in own), total(i["freight_value"] for i in own),
+                         len(opinions), total(r["review_score"] for r in opinions), total(p["payment_value"] for p in money)))
+    found = orders.order_fact(tables).drop("valid").collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
