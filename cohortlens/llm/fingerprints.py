@@ -57,22 +57,23 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
-def with_next(documents: DataFrame, columns: list[str], ranges: int) -> DataFrame:
-    """Add next_<column> of the document with the next larger doc_id; the last one gets the first one's.
+def with_next(documents: DataFrame, columns: dict[str, Column], ranges: int) -> DataFrame:
+    """Every document's doc_id, the given columns, and as next_<column> those of the next larger doc_id.
+
+    The last document gets the first one's; a single one gets its own. Values may be null, and an empty
+    table stays empty. doc_id is unique and never null; other columns are ignored, whatever their names.
 
     Documents are dealt into ranges of doc_id by approximate quantiles, so no task sorts them all.
     """
     cuts = documents.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000).alias("cuts")).first().cuts or []
-    cuts = F.lit(sorted(set(cuts))).cast("array<long>")
-    dealt = documents.withColumn("range", F.size(F.filter(cuts, lambda c: c < F.col("doc_id"))))
-    firsts = dealt.groupBy("range").agg(F.min("doc_id").alias("doc_id"))
-    order = Window.orderBy("range")
-    ends = firsts.select(F.coalesce(F.lag("range").over(order), F.lit(-1)).alias("before"), "doc_id")
-    last = firsts.agg(F.max("range").alias("last"))
-    ends = ends.crossJoin(F.broadcast(last)).select(F.when(F.col("before") == -1, F.col("last")).otherwise(F.col("before")).alias("range"), "doc_id")
-    following = documents.select("doc_id", *(F.col(c).alias(f"first_{c}") for c in columns)).join(F.broadcast(ends), "doc_id").drop("doc_id")
-    within = Window.partitionBy("range").orderBy("doc_id")
-    rows = dealt.select("*", F.lead(F.struct(*columns)).over(within).alias("following"))
-    return rows.join(following, "range", "left").select(
-        *documents.columns, *(F.when(F.col("following").isNotNull(), F.col(f"following.{c}")).otherwise(F.col(f"first_{c}")).alias(f"next_{c}") for c in columns)
-    )
+    part = F.size(F.filter(F.lit(sorted(set(cuts))).cast("array<long>"), lambda c: c < F.col("doc_id"))).alias("part")
+    row = F.struct(*(value.alias(name) for name, value in columns.items())).alias("row")
+    # One doc_id a range reaches the driver: the first of the next range that has documents.
+    firsts = dict(documents.select("doc_id", part).groupBy("part").agg(F.min("doc_id")).collect())
+    after = [min((p for p in firsts if p > i), default=min(firsts, default=0)) for i in range(max(firsts, default=0) + 1)]
+    first_after = F.get(F.lit([firsts.get(p) for p in after]).cast("array<long>"), F.col("part"))
+    following = documents.where(F.col("doc_id").isin([*firsts.values()])).select(F.col("doc_id").alias("ahead"), row.alias("first_row"))
+    within = Window.partitionBy("part").orderBy("doc_id")
+    rows = documents.select("doc_id", row, part).select("*", F.lead("row").over(within).alias("next"), first_after.alias("ahead"))
+    rows = rows.join(following, "ahead", "left").withColumn("next", F.coalesce("next", "first_row"))
+    return rows.select("doc_id", *(F.col(f"row.`{c}`").alias(c) for c in columns), *(F.col(f"next.`{c}`").alias(f"next_{c}") for c in columns))

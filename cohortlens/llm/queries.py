@@ -45,12 +45,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every text and of an edited one, whose last quarter comes from the next document."""
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    documents = documents.withColumn("sketch", fingerprints.sketch(F.col("text")))
+    text = F.coalesce("text", F.lit(""))
     n_chars = F.length("text")
     moved = F.floor(n_chars / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - moved), F.substring("next_text", F.lit(1), moved))
-    rows = fingerprints.with_next(documents, ["text", "sketch"], ranges)
+    rows = fingerprints.with_next(read_table(spark, root, "documents"), {"text": text, "sketch": fingerprints.sketch(text)}, ranges)
     rows = rows.select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "sketch", "next_sketch")
     rows = rows.withColumn("edited_sketch", fingerprints.sketch(F.col("edited")))
     return rows.select(

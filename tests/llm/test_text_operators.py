@@ -211,10 +211,35 @@ def test_fingerprints(documents, nothing):
     found = rows.crossJoin(F.broadcast(other)).select("doc_id", "sketch", fingerprints.resemblance(F.col("sketch"), F.col("other")).alias("like"))
     like = {r.doc_id: r.like for r in found.collect()}
     assert like[1] == like[4] == like[7] == 1 and like[10] > 0.8 and like[22] == 0
-    following = fingerprints.with_next(documents, ["text"], 4).collect()
+    following = fingerprints.with_next(documents.withColumn("part", F.lit("x")), {"text": F.col("text")}, 4).collect()
     ids = sorted(BY_ID)
     assert {r.doc_id: r.next_text for r in following} == {a: BY_ID[b] for a, b in zip(ids, ids[1:] + ids[:1], strict=True)}
-    assert fingerprints.with_next(nothing, ["text"], 4).count() == 0
+    assert fingerprints.with_next(nothing, {"text": F.col("text")}, 4).count() == 0
+    assert [r.next_text for r in fingerprints.with_next(documents.where("doc_id = 1"), {"text": F.col("text")}, 4).collect()] == [BY_ID[1]]
+
+
+def test_fingerprints_of_texts_and_their_edits(spark, scratch):
+    rows = [(9, "A text that ends the table, with ünï ☃ and 😀 marks."), (1, None), (2, "short"), (5, _text(300)), (6, ""), (7, _text(40)), (8, _text(40))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in queries.document_fingerprints(spark, scratch).collect()}
+    texts = {i: text or "" for i, text in sorted(rows)}
+
+    def hashes(text):
+        return {text[i:i + 16] for i in range(0, len(text), 16)}
+
+    def likeness(a, b):
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    ids = list(texts)
+    assert list(found.keys() ^ texts.keys()) == []
+    for here, after in zip(ids, ids[1:] + ids[:1], strict=True):
+        text, row = texts[here], found[here]
+        moved = len(text) // 4
+        edited = text[:len(text) - moved] + texts[after][:moved]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        own = hashes(row.fingerprint)
+        assert row.near_edited == pytest.approx(likeness(own, hashes(row.edited_fingerprint)))
+        assert row.near_next == pytest.approx(likeness(own, hashes(found[after].fingerprint)))
 
 
 def test_short_texts_have_fingerprints_of_their_own(spark):
