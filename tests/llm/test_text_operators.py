@@ -23,6 +23,7 @@ from cohortlens.llm import (
     line_dedup,
     near_dedup,
     packing,
+    queries,
     substring_dedup,
     toxicity,
     unigram_pieces,
@@ -219,7 +220,7 @@ def test_fingerprints(documents, nothing):
 
 
 def test_fingerprints_of_texts_and_their_edits(spark, scratch):
-    rows = [(9, "A text that ends the table, with ünï ☃ and 😀 marks."), (1, None), (2, "short"), (5, _text(300)), (6, ""), (7, _text(40)), (8, _text(40))]
+    rows = [(9, "A text that ends the table, with ünï ☃ and 😀 marks."), (1, None), (2, "short"), (5, LONG), (6, ""), (7, PASSAGE), (8, PASSAGE.upper())]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     found = {r.doc_id: r for r in queries.document_fingerprints(spark, scratch).collect()}
     texts = {i: text or "" for i, text in sorted(rows)}
