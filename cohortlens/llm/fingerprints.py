@@ -68,12 +68,14 @@ def with_next(documents: DataFrame, columns: dict[str, Column], ranges: int) ->
     cuts = documents.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000).alias("cuts")).first().cuts or []
     part = F.size(F.filter(F.lit(sorted(set(cuts))).cast("array<long>"), lambda c: c < F.col("doc_id"))).alias("part")
     row = F.struct(*(value.alias(name) for name, value in columns.items())).alias("row")
-    # One doc_id a range reaches the driver: the first of the next range that has documents.
+    # One doc_id a range reaches the driver: its first, which follows the last one of the range before.
     firsts = dict(documents.select("doc_id", part).groupBy("part").agg(F.min("doc_id")).collect())
-    after = [min((p for p in firsts if p > i), default=min(firsts, default=0)) for i in range(max(firsts, default=0) + 1)]
-    first_after = F.get(F.lit([firsts.get(p) for p in after]).cast("array<long>"), F.col("part"))
-    following = documents.where(F.col("doc_id").isin([*firsts.values()])).select(F.col("doc_id").alias("ahead"), row.alias("first_row"))
+    parts = sorted(firsts)
+    before = dict(zip(parts, parts[-1:] + parts[:-1], strict=True))
+    part_before = F.get(F.lit([before.get(p) for p in range(len(cuts) + 1)]).cast("array<int>"), part)
+    following = documents.where(F.col("doc_id").isin(list(firsts.values()))).select(part_before.alias("part"), row.alias("first_row"))
     within = Window.partitionBy("part").orderBy("doc_id")
-    rows = documents.select("doc_id", row, part).select("*", F.lead("row").over(within).alias("next"), first_after.alias("ahead"))
-    rows = rows.join(following, "ahead", "left").withColumn("next", F.coalesce("next", "first_row"))
+    rows = documents.select("doc_id", row, part).select("*", F.lead("row").over(within).alias("next"))
+    # The window has dealt the rows by range, so this join does not move them again.
+    rows = rows.join(following, "part", "left").withColumn("next", F.coalesce("next", "first_row"))
     return rows.select("doc_id", *(F.col(f"row.`{c}`").alias(c) for c in columns), *(F.col(f"next.`{c}`").alias(f"next_{c}") for c in columns))
