@@ -19,3 +19,12 @@ def test_all_starts_move_in_the_same_passes(spark, monkeypatch):
     fit = S.fit_segments(df, ["a", "b"], 5, restarts=4)
     assert moved[0] == 4 and moved == sorted(moved, reverse=True)
     assert len(fit.costs) == 4 and fit.cost == min(fit.costs)
+
+
+def test_all_centroids_are_compared_in_one_step_per_batch(spark):
+    rows = spark.createDataFrame([(0, i, float(i), -float(i)) for i in range(50)], "period int, customer_unique_id long, a double, b double")
+    centroids = [[10.0, -10.0], [30.0, -30.0], [10.0, -10.0]]
+    labels = S.assign_segments(rows, ["a", "b"], centroids)
+    assert "ArrowEvalPython" in labels._jdf.queryExecution().executedPlan().toString()
+    # Row 20 is as far from both, and the last centroid equals the first.
+    assert {r["customer_unique_id"]: r["segment"] for r in labels.collect()} == {i: int(i > 20) for i in range(50)}
