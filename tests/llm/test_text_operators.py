@@ -292,6 +292,24 @@ def test_edit_similarity():
         assert line_dedup.are_similar(a, b) == (line_dedup.edit_similarity(a, b) >= line_dedup.SIMILARITY)
 
 
+def test_pairs_measured_together_are_measured_right(monkeypatch):
+    # Made-up lines around the edges of 64-bit words, with up to half of their characters edited.
+    pairs = [("", ""), ("", "a"), ("a", "")]
+    for size in [1, 5, 63, 64, 65, 128, 129] * 60:
+        a = "".join(_random.choices("abcdeé中😀 ", k=size))
+        b = list(a)
+        for _ in range(_random.randint(0, size // 2)):
+            at = _random.randrange(len(b))
+            b[at:at + _random.randint(0, 1)] = _random.choice(["", "x", "中"])
+            b = b or ["x"]
+        pairs.append((a, "".join(b)) if _random.random() < 0.5 else ("".join(b), a))
+    wanted = [line_dedup.edit_similarity(a, b) >= line_dedup.SIMILARITY for a, b in pairs]
+    assert 50 < sum(wanted) < len(pairs) - 50
+    for most in (line_dedup.MOST_PLACES, 100):
+        monkeypatch.setattr(line_dedup, "MOST_PLACES", most)
+        assert line_dedup.similar_pairs(*map(list, zip(*pairs, strict=True))).tolist() == wanted
+
+
 def test_articles(spark):
     # Invented pages of one host, with frames around the article.
     def page(i: int, body: str) -> str:
