@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators.cleaning import clean_customer_extract
 from cohortlens.operators.features import prepare_features
@@ -25,6 +26,22 @@ def test_every_text_number_and_time_survives(spark, scratch):
     assert sorted(map(tuple, read_extract_csv(spark, scratch, schema).collect())) == rows
 
 
+def test_tasks_share_a_file_unless_values_hold_line_breaks(spark, scratch):
+    texts = [t for t in TEXTS if t is None or not {"\n", "\r"} & set(t)]
+    rows = [(i, texts[i % len(texts)], p) for p in range(2) for i in range(3000)] + [(3000, "a\nb", 1), (3001, "a\rb", 2)]
+    df = spark.createDataFrame(rows, "id long, text string, period int")
+    write_period_csv(df, scratch, range(4), "texts")
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = read_extract_csv(spark, scratch, df.drop("period").schema).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+    assert sorted((r.period, r.id, r.text) for r in found) == sorted((p, i, t) for i, t, p in rows)
+    tasks = [len({r.task for r in found if r.period == p}) for p in range(3)]
+    assert tasks[0] > 2 and tasks[1:] == [1, 1]
+
+
 def _customer_file(path: str, changed: dict[str, str], header: str | None = None) -> None:
     values = {f.name: "1" for f in EXTRACT_FILE_SCHEMA} | {"FirstOrderDate": "2017-01-02T03:04:05", "LastOrderDate": "2018-01-02 03:04:05"}
     with open(path, "w") as out:
